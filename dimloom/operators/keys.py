@@ -6,10 +6,10 @@ inside each bucket, and shifted by the row count of the buckets before
 them.  Bucket bounds are approximate quantiles computed once and fixed as
 literals, so the bucket of a row is a pure function of the row: a
 recomputed partition (after a lost executor, or in a second branch of the
-same plan) gets exactly the same numbers.  The per-bucket counts form a
-table with one row per bucket, which is the only thing broadcast.  The
+same plan) gets exactly the same numbers.  The
 result equals a global ``row_number`` over the same total ordering, at any
-partition count.
+partition count.  The bounds and the per-bucket row counts (one number per
+bucket) are the only values brought to the driver.
 """
 
 from __future__ import annotations
@@ -53,27 +53,41 @@ def bucket_bounds(df: DataFrame, lead: str, buckets: int) -> list:
     return sorted(set(values))
 
 
+def bucket_offsets(with_bucket: DataFrame, n_buckets: int) -> list[int]:
+    """Rows before each bucket, from one grouped count (one row per bucket)."""
+    counts = {r["_bucket"]: r["_n"] for r in
+              with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    offsets, total = [], 0
+    for b in range(n_buckets):
+        offsets.append(total)
+        total += counts.get(b, 0)
+    return offsets
+
+
 def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos",
                  buckets: int | None = None) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in a global order.
 
     ``order_by`` are column names, the first numeric or date, and together a
     total order (end with a unique column) so the numbering is repeatable.
+    Two small aggregates fix the bucket bounds and the rows before each
+    bucket; the numbering itself is one window pass per bucket.  With
+    ``buckets=1`` (for inputs of proven small size) no aggregate runs.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
+    if n <= 1:
+        w = Window.orderBy(*cols)
+        return df.withColumn(pos_col, (F.row_number().over(w) - 1).cast("long"))
     bounds = bucket_bounds(df, order_by[0], n)
     with_bucket = df.withColumn("_bucket", _bucket_expr(F.col(order_by[0]), bounds))
+    offsets = bucket_offsets(with_bucket, len(bounds) + 1)
     w = Window.partitionBy("_bucket").orderBy(*cols)
-    numbered = with_bucket.withColumn("_local", F.row_number().over(w) - 1)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: an unpartitioned running sum is cheap here.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(pos_col, F.col("_offset") + F.col("_local"))
-            .drop("_bucket", "_local", "_offset"))
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    return (with_bucket
+            .withColumn(pos_col, offset + F.row_number().over(w) - 1)
+            .drop("_bucket"))
 
 
 def dense_keys(df: DataFrame, order_by: Sequence[str], sk_col: str,

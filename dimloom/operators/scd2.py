@@ -30,7 +30,8 @@ def _same(tracked: Sequence[str], left: str, right: str) -> Column:
 def versions_from_history(rows: DataFrame, key: str, tracked: Sequence[str],
                           order_col: str, day_col: str,
                           history_start: dt.date = CALENDAR_START,
-                          open_end: dt.date = OPEN_END) -> DataFrame:
+                          open_end: dt.date = OPEN_END,
+                          check_cols: Sequence[str] = ()) -> DataFrame:
     """Type 2 versions from every delivered row of an entity.
 
     ``rows`` holds cleaned rows with ``key``, the tracked columns,
@@ -44,16 +45,28 @@ def versions_from_history(rows: DataFrame, key: str, tracked: Sequence[str],
 
     Rows are first reduced to one per key and load day, so each window
     partition is bounded by the number of load days, not by deliveries.
+    When two rows of a key share the greatest ``order_col`` seen so far but
+    differ in ``check_cols`` (plus the tracked columns), that day's snapshot
+    would hold two rows for the key, and the job fails.
     """
     tracked = list(tracked)
+    guard = list(dict.fromkeys([*tracked, *check_cols]))
+    h = F.hash(*[F.col(c) for c in guard]).cast("long")
     day_best = rows.groupBy(key, day_col).agg(
-        F.max(F.struct(F.col(order_col), *[F.col(c) for c in tracked])).alias("_best"))
+        F.max(F.struct(F.col(order_col), *[F.col(c) for c in tracked])).alias("_best"),
+        F.max(F.struct(F.col(order_col), h.alias("h"))).alias("_hi"),
+        F.max(F.struct(F.col(order_col), (-h).alias("h"))).alias("_lo"))
     w = Window.partitionBy(key).orderBy(day_col)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = (day_best
-               .withColumn("_state", F.max("_best").over(
-                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("_state", F.max("_best").over(upto))
+               .withColumn("_hi", F.max("_hi").over(upto))
+               .withColumn("_lo", F.max("_lo").over(upto))
                .withColumn("_rn", F.row_number().over(w))
                .withColumn("_prev", F.lag("_state").over(w)))
+    tie_ok = F.col("_hi").getField("h") == -F.col("_lo").getField("h")
+    running = running.withColumn("_rn", F.when(tie_ok, F.col("_rn")).otherwise(F.raise_error(F.concat(
+        F.lit("two different rows in one snapshot for "), F.col(key).cast("string")))))
     starts = running.filter((F.col("_rn") == 1) | ~_same(tracked, "_state", "_prev"))
     nxt = F.lead(F.col(day_col)).over(w)
     versions = starts.select(

@@ -11,8 +11,8 @@ from dimloom.functions.dates import date_key
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, OPEN_END, in_calendar
 from dimloom.operators.keys import dense_keys
 from dimloom.operators.scd2 import CUSTOMER_TRACKED, number_versions, versions_from_history
-from dimloom.operators.sizing import broadcast_if_small
-from dimloom.plans.cleanse import clean_customer_rows, cleanse_customer_product
+from dimloom.operators.sizing import broadcast_if_small, has_at_most
+from dimloom.plans.cleanse import clean_customer_rows
 from dimloom.sources.feeds import Feeds
 
 # Catalogue tables stay far below this; beyond it the join shuffles.
@@ -21,53 +21,41 @@ CATALOGUE_ROWS = 10_000
 
 def dim_product(tariff_plan: DataFrame) -> DataFrame:
     """Plans numbered 1, 2, ... in ``product_id`` order; a rerun gives the same keys."""
-    keyed = dense_keys(tariff_plan, ["product_id"], "product_sk")
+    keyed = dense_keys(tariff_plan, ["product_id"], "product_sk",
+                       buckets=1 if has_at_most(tariff_plan, CATALOGUE_ROWS) else None)
     return keyed.select("product_sk", "product_id", "product_code", "product_name",
                         "product_type", "monthly_fee")
 
 
 def dim_service(network_service: DataFrame) -> DataFrame:
     """Services numbered 1, 2, ... in ``service_id`` order."""
-    keyed = dense_keys(network_service, ["service_id"], "service_sk")
+    keyed = dense_keys(network_service, ["service_id"], "service_sk",
+                       buckets=1 if has_at_most(network_service, CATALOGUE_ROWS) else None)
     return keyed.select("service_sk", "service_id", "service_name", "unit_of_measure", "unit_price")
 
 
+# Cleaned columns that must agree between rows sharing a customer and change time.
+SNAPSHOT_CHECK_COLUMNS = ("customer_name", "activation_date", "deactivation_date")
+
+
 def customer_history_rows(subscriber_feed: DataFrame) -> DataFrame:
     """Cleaned CRM rows with the load day that delivered each."""
     rows = clean_customer_rows(subscriber_feed)
-    return rows.select("customer_id", *CUSTOMER_TRACKED, "last_updated",
+    return rows.select("customer_id", *CUSTOMER_TRACKED, *SNAPSHOT_CHECK_COLUMNS, "last_updated",
                        F.to_date("extracted_at").alias("load_day"))
 
 
-def guard_snapshot_ties(rows: DataFrame) -> DataFrame:
-    """Fail the load when two different cleaned rows share id and change time.
-
-    Such rows would make one day's snapshot hold two rows for a key.
-    """
-    h = F.hash(*[F.col(c) for c in CUSTOMER_TRACKED]).cast("long")
-    g = rows.groupBy("customer_id", "last_updated").agg(
-        F.max(h).alias("_hi"), F.min(h).alias("_lo"))
-    bad = F.col("_hi") != F.col("_lo")
-    return g.select(F.when(bad, F.raise_error(F.concat(
-        F.lit("two different rows for customer "), F.col("customer_id").cast("string"),
-        F.lit(" in one snapshot")))).alias("_violation")).filter(F.col("_violation").isNotNull())
-
-
 def dim_customer_versions(subscriber_feed: DataFrame,
                           history_start: dt.date = CALENDAR_START) -> DataFrame:
-    """Type 2 versions of (msisdn, region, customer_type), without keys."""
+    """Type 2 versions of (msisdn, region, customer_type), without keys.
+
+    Fails when two different cleaned rows share a customer and change time.
+    """
     rows = customer_history_rows(subscriber_feed)
-    versions = versions_from_history(rows, "customer_id", CUSTOMER_TRACKED,
-                                     order_col="last_updated", day_col="load_day",
-                                     history_start=history_start, open_end=OPEN_END)
-    # The tie guard yields no rows unless it fails, so this union only adds the check.
-    guard = guard_snapshot_ties(rows).select(
-        F.lit(None).cast("long").alias("customer_id"),
-        *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_TRACKED],
-        F.lit(None).cast("date").alias("effective_from"),
-        F.lit(None).cast("date").alias("effective_to"),
-        F.lit(None).cast("boolean").alias("is_current"))
-    return versions.unionByName(guard)
+    return versions_from_history(rows, "customer_id", CUSTOMER_TRACKED,
+                                 order_col="last_updated", day_col="load_day",
+                                 history_start=history_start, open_end=OPEN_END,
+                                 check_cols=SNAPSHOT_CHECK_COLUMNS)
 
 
 def dim_customer_scd2(subscriber_feed: DataFrame,
@@ -97,11 +85,36 @@ def bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataF
                            date_key(F.col("end_date"))).alias("end_date_sk")))
 
 
+# cust_prod_sk keeps the assignment id above the version's start day offset.
+_VERSION_DAY_BITS = 12
+
+
+def bridge_key(cust_prod_id: F.Column, effective_from: F.Column,
+               history_start: dt.date = CALENDAR_START) -> F.Column:
+    """cust_prod_sk from the assignment id and the version's start day.
+
+    Unique because (cust_prod_id, effective_from) is the bridge's key, and
+    stable across reloads; fails if either part overflows its bits.
+    """
+    day = F.datediff(effective_from, F.lit(history_start)).cast("long")
+    ok = ((day >= 0) & (day < (1 << _VERSION_DAY_BITS)) & (cust_prod_id >= 0)
+          & (cust_prod_id < (1 << (63 - _VERSION_DAY_BITS))))
+    packed = F.shiftleft(cust_prod_id, _VERSION_DAY_BITS) + day
+    return F.when(ok, packed).otherwise(F.raise_error(F.lit("cust_prod_sk parts out of range")))
+
+
+def keyed_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataFrame,
+                      cal_start: dt.date = CALENDAR_START,
+                      cal_end: dt.date = CALENDAR_END) -> DataFrame:
+    rows = bridge_rows(assignments, dim_customer, dim_prod, cal_start, cal_end)
+    return rows.withColumn("cust_prod_sk", bridge_key(F.col("cust_prod_id"), F.col("effective_from"),
+                                                      cal_start))
+
+
 def dim_customer_product(assignments: DataFrame, dim_customer: DataFrame,
                          dim_prod: DataFrame) -> DataFrame:
     """The bridge table: one row per assignment and version of its customer."""
-    rows = bridge_rows(assignments, dim_customer, dim_prod)
-    keyed = dense_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk")
+    keyed = keyed_bridge_rows(assignments, dim_customer, dim_prod)
     return keyed.select("cust_prod_sk", "cust_prod_id", "customer_id", "effective_from", "cust_sk",
                         "product_sk", "start_date_sk", "end_date_sk", "is_current")
 
@@ -119,7 +132,5 @@ def run_dim_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_dim_customer_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    return dim_customer_product(cleanse_customer_product(feeds.subscription_feed),
-                                dim_customer_scd2(feeds.subscriber_feed),
-                                dim_product(feeds.tariff_plan))
+    from dimloom.plans.model import Warehouse
+    return Warehouse.from_dir(spark, source_dir).dim_customer_product

@@ -4,24 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import date_key
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
-from dimloom.operators.keys import dense_keys
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.operators.temporal import point_in_time_join
-from dimloom.plans.cleanse import cleanse_billing, cleanse_cdr, cleanse_customer_product
-from dimloom.plans.dimensions import (
-    CATALOGUE_ROWS, bridge_rows, dim_customer_scd2, dim_product, dim_service)
-from dimloom.sources.feeds import Feeds
+from dimloom.plans.dimensions import CATALOGUE_ROWS
 
 # Bit layout of usage_sk: customer version key, then service key, then the
 # day's offset from the calendar start.  Unique because each (customer,
 # service, day) row has exactly one version.
 _SERVICE_BITS = 8
 _DAY_BITS = 12
+# billing_sk keeps the invoice id above the index of the matching assignment.
+_MATCH_BITS = 16
 
 
 def daily_usage(records: DataFrame, cal_start: dt.date = CALENDAR_START,
@@ -88,31 +86,34 @@ def billing_matches(invoices: DataFrame, bridge: DataFrame,
     return inv.join(b, cond).drop("_b_customer_id")
 
 
+def billing_key(billing_id: F.Column, match_index: F.Column) -> F.Column:
+    """billing_sk from the invoice id and the 0-based index of its matching
+    assignment (by cust_prod_id); fails if either overflows its bits."""
+    ok = (billing_id >= 0) & (billing_id < (1 << (63 - _MATCH_BITS))) & (match_index < (1 << _MATCH_BITS))
+    packed = F.shiftleft(billing_id, _MATCH_BITS) + match_index
+    return F.when(ok, packed).otherwise(F.raise_error(F.lit("billing_sk parts out of range")))
+
+
 def fact_billing(invoices: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Invoice fact: one row per invoice and plan assignment in force at issue."""
-    m = billing_matches(invoices, bridge).select(
+    """Invoice fact: one row per invoice and plan assignment in force at issue.
+
+    The match index is numbered within (customer, invoice); the join output
+    is already clustered by customer, so this adds a sort but no shuffle.
+    """
+    m = billing_matches(invoices, bridge)
+    idx = F.row_number().over(Window.partitionBy("customer_id", "billing_id").orderBy("cust_prod_id")) - 1
+    return m.select(
+        billing_key(F.col("billing_id"), idx.cast("long")).alias("billing_sk"),
         "billing_id", "cust_prod_id", "cust_sk", "cust_prod_sk",
         date_key(F.col("invoice_issued_date")).alias("date_sk"),
         "total_charge", "amount_paid", "payment_status")
-    keyed = dense_keys(m, ["billing_id", "cust_prod_id"], "billing_sk")
-    return keyed.select("billing_sk", "billing_id", "cust_prod_id", "cust_sk", "cust_prod_sk",
-                        "date_sk", "total_charge", "amount_paid", "payment_status")
-
-
-def keyed_bridge(feeds: Feeds, dim_customer: DataFrame) -> DataFrame:
-    """Bridge rows with their surrogate key, as the billing fact needs them."""
-    rows = bridge_rows(cleanse_customer_product(feeds.subscription_feed), dim_customer,
-                       dim_product(feeds.tariff_plan))
-    return dense_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk")
 
 
 def run_fact_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    return fact_usage(cleanse_cdr(feeds.cdrs), dim_customer_scd2(feeds.subscriber_feed),
-                      dim_service(feeds.network_service))
+    from dimloom.plans.model import Warehouse
+    return Warehouse.from_dir(spark, source_dir).fact_usage
 
 
 def run_fact_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    dim_cust = dim_customer_scd2(feeds.subscriber_feed)
-    return fact_billing(cleanse_billing(feeds.invoice_feed), keyed_bridge(feeds, dim_cust))
+    from dimloom.plans.model import Warehouse
+    return Warehouse.from_dir(spark, source_dir).fact_billing

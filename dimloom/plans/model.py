@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, dim_date
-from dimloom.operators.keys import dense_keys
 from dimloom.plans import cleanse, dimensions, facts
 from dimloom.sources.feeds import Feeds
 
@@ -69,9 +68,8 @@ class Warehouse:
     @cached_property
     def bridge(self) -> DataFrame:
         """Bridge rows with keys plus the dates the billing fact matches on."""
-        rows = dimensions.bridge_rows(self.clean_assignment, self.dim_customer, self.dim_product,
-                                      self.cal_start, self.cal_end)
-        return dense_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk")
+        return dimensions.keyed_bridge_rows(self.clean_assignment, self.dim_customer,
+                                            self.dim_product, self.cal_start, self.cal_end)
 
     @cached_property
     def dim_customer_product(self) -> DataFrame:

@@ -55,4 +55,6 @@ def reference_sql(name: str) -> str:
     if not views:
         return body
     ctes = ",\n".join(f"{v} AS (\n{_strip(_read(os.path.join(_VIEWS, v + '.sql')))}\n)" for v in views)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -287,3 +287,74 @@ def run_unmatched_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
     return calendar_coverage(w.clean_assignment, w.clean_invoice, w.clean_cdr)
+
+
+# Relative standard error of the distinct-customer estimate.
+DISTINCT_RSD = 0.01
+# Rank accuracy of the usage percentiles (rank error at most n / accuracy).
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_active_subscribers(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Approximate distinct customers (HyperLogLog++) and exact records per day and service."""
+    return (records.groupBy(F.to_date("usage_start").alias("usage_date"), "service_id")
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
+                 F.count(F.lit(1)).alias("n_records")))
+
+
+def usage_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of record quantity per service.
+
+    ``percentile_approx`` returns values from the data and merges partial
+    summaries across tasks, so a dominant service is not sorted in one task.
+    """
+    q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
+    g = (records.filter(F.col("quantity").isNotNull()).groupBy("service_id")
+         .agg(F.count(F.lit(1)).alias("n_records"), q.alias("_q")))
+    return g.select("service_id", "n_records",
+                    *[F.col("_q")[i].cast("decimal(12,3)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+# Rows shown per table by the load smoke check.
+PREVIEW_ROWS = 3
+
+
+def table_preview(tables: dict[str, tuple[DataFrame, list[str]]], n: int = PREVIEW_ROWS) -> DataFrame:
+    """First ``n`` rows of each table in key order, each rendered as JSON."""
+    parts = []
+    for name, (df, keys) in tables.items():
+        top = df.orderBy(*keys).limit(n)
+        w = Window.orderBy(*keys)
+        parts.append(top.select(F.lit(name).alias("table_name"),
+                                F.row_number().over(w).cast("int").alias("position"),
+                                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_tables(w: Warehouse) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The seven published tables with their key columns."""
+    from dimloom.sources.schemas import WAREHOUSE_KEYS
+    return {
+        "dim_date": (w.dim_date, WAREHOUSE_KEYS["dim_date"]),
+        "dim_product": (w.dim_product, WAREHOUSE_KEYS["dim_product"]),
+        "dim_service": (w.dim_service, WAREHOUSE_KEYS["dim_service"]),
+        "dim_customer": (w.dim_customer, WAREHOUSE_KEYS["dim_customer"]),
+        "dim_customer_product": (w.dim_customer_product, WAREHOUSE_KEYS["dim_customer_product"]),
+        "fact_billing": (w.fact_billing, WAREHOUSE_KEYS["fact_billing"]),
+        "fact_usage": (w.fact_usage, WAREHOUSE_KEYS["fact_usage"]),
+    }
+
+
+def run_approx_active_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_active_subscribers(Warehouse.from_dir(spark, source_dir).clean_cdr)
+
+
+def run_usage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return usage_quantiles(Warehouse.from_dir(spark, source_dir).clean_cdr)
+
+
+def run_table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return table_preview(warehouse_tables(Warehouse.from_dir(spark, source_dir)))

@@ -1,6 +1,6 @@
 -- with: clean_invoice, bridge
 -- Invoices matched to every bridge row in force on the issue date.
-SELECT CAST(row_number() OVER (ORDER BY i.billing_id, b.cust_prod_id) AS BIGINT) AS billing_sk,
+SELECT CAST(i.billing_id * 65536 + row_number() OVER (PARTITION BY i.billing_id ORDER BY b.cust_prod_id) - 1 AS BIGINT) AS billing_sk,
        i.billing_id, b.cust_prod_id, b.cust_sk, b.cust_prod_sk,
        CAST(strftime(i.invoice_issued_date, '%Y%m%d') AS INTEGER) AS date_sk,
        i.total_charge, i.amount_paid, i.payment_status, i.invoice_issued_date, i.customer_id
