@@ -1,0 +1,4 @@
+-- with: billing_fact
+SELECT billing_sk, billing_id, cust_prod_id, cust_sk, cust_prod_sk, date_sk,
+       total_charge, amount_paid, payment_status
+FROM billing_fact
