@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from dimloom.operators.calendar import CALENDAR_START, OPEN_END
 from dimloom.operators.keys import dense_keys, max_key
+from dimloom.operators.sizing import has_at_most
 
 # Customer attributes whose changes open a new version.
 CUSTOMER_TRACKED = ("msisdn", "region", "customer_type")
+# New versions of one merge numbered in a single task below this count.
+DAILY_NEW_VERSIONS = 1_000_000
 
 
 def _same(tracked: Sequence[str], left: str, right: str) -> Column:
@@ -113,7 +116,8 @@ def detect_changes(current: DataFrame, snapshot: DataFrame, key: str,
 def merge_day(dim: DataFrame, snapshot: DataFrame, load_day: dt.date, key: str,
               tracked: Sequence[str], sk_col: str,
               history_start: dt.date = CALENDAR_START,
-              open_end: dt.date = OPEN_END) -> DataFrame:
+              open_end: dt.date = OPEN_END,
+              start_after: int | None = None) -> DataFrame:
     """Apply one load day's snapshot to a type 2 dimension.
 
     - no current version: insert version 1 from ``history_start``;
@@ -125,7 +129,8 @@ def merge_day(dim: DataFrame, snapshot: DataFrame, load_day: dt.date, key: str,
     - ``load_day`` before the current version began: fail.
 
     Existing keys never change; new versions are numbered above the
-    previous maximum.  Applying the same snapshot twice changes nothing.
+    previous maximum (``start_after``, read from ``dim`` when not given).
+    Applying the same snapshot twice changes nothing.
     """
     tracked = list(tracked)
     cols = [sk_col, key, *tracked, "effective_from", "effective_to", "is_current"]
@@ -166,7 +171,9 @@ def merge_day(dim: DataFrame, snapshot: DataFrame, load_day: dt.date, key: str,
         F.col(key), *[F.col("_new").getField(c).alias(c) for c in tracked],
         F.when(F.col("_action") == "insert", F.lit(history_start)).otherwise(day).alias("effective_from"),
         F.lit(open_end).alias("effective_to"), F.lit(True).alias("is_current"))
-    opened = dense_keys(opened, [key, "effective_from"], sk_col,
-                        start_after=max_key(dim, sk_col)).select(*cols)
+    base = max_key(dim, sk_col) if start_after is None else start_after
+    small = has_at_most(opened, DAILY_NEW_VERSIONS)
+    opened = dense_keys(opened, [key, "effective_from"], sk_col, start_after=base,
+                        buckets=1 if small else None).select(*cols)
     return (history.unionByName(kept).unionByName(replaced)
             .unionByName(closed).unionByName(opened))

@@ -39,11 +39,14 @@ def extracted_through(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
 
 
 def day_snapshot(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
-    """Latest cleaned state, by day's end, of customers delivered on ``day``."""
-    upto = cleanse_customer(extracted_through(subscriber_feed, day))
-    delivered = (subscriber_feed.filter(F.to_date("extracted_at") == F.lit(day))
-                 .select("customer_id").distinct())
-    return upto.join(delivered, "customer_id", "left_semi")
+    """Latest cleaned state, by day's end, of customers delivered on ``day``.
+
+    Rows are narrowed to the day's customers before the latest-row aggregate.
+    """
+    start = dt.datetime.combine(day, dt.time())
+    upto = extracted_through(subscriber_feed, day)
+    delivered = upto.filter(F.col("extracted_at") >= F.lit(start)).select("customer_id").distinct()
+    return cleanse_customer(upto.join(delivered, "customer_id", "left_semi"))
 
 
 def changes_on(subscriber_feed: DataFrame, day: dt.date = MERGE_DAY) -> DataFrame:
@@ -55,7 +58,8 @@ def changes_on(subscriber_feed: DataFrame, day: dt.date = MERGE_DAY) -> DataFram
 
 
 def merge_customer_day(dim: DataFrame, subscriber_feed: DataFrame, day: dt.date,
-                       last_applied: dt.date | None = None) -> DataFrame:
+                       last_applied: dt.date | None = None,
+                       max_sk: int | None = None) -> DataFrame:
     """The customer dimension after applying extract day ``day``.
 
     ``last_applied`` is the last day already merged; an earlier ``day`` is
@@ -64,7 +68,7 @@ def merge_customer_day(dim: DataFrame, subscriber_feed: DataFrame, day: dt.date,
     if last_applied is not None and day < last_applied:
         raise ValueError(f"load day {day} is before the last applied day {last_applied}")
     merged = merge_day(dim, day_snapshot(subscriber_feed, day), day, "customer_id",
-                       CUSTOMER_TRACKED, "cust_sk")
+                       CUSTOMER_TRACKED, "cust_sk", start_after=max_sk)
     return merged.select("cust_sk", "customer_id", *CUSTOMER_TRACKED, "effective_from",
                          "effective_to", "is_current")
 

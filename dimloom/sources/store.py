@@ -82,11 +82,10 @@ class TableEntry:
     """Where a published table lives and how many rows it has."""
 
     paths: list[str]
-    n_rows: int
+    n_rows: int | None  # None after a partial rewrite, until counted
     schema_json: str
     partitioned: bool = False
     months: dict[str, str] = field(default_factory=dict)  # yyyyMM -> folder
-    month_rows: dict[str, int] = field(default_factory=dict)  # yyyyMM -> rows
 
     @property
     def schema(self) -> T.StructType:
@@ -94,22 +93,22 @@ class TableEntry:
 
     def to_json(self) -> dict:
         return {"paths": self.paths, "n_rows": self.n_rows, "schema": self.schema_json,
-                "partitioned": self.partitioned, "months": self.months,
-                "month_rows": self.month_rows}
+                "partitioned": self.partitioned, "months": self.months}
 
     @classmethod
     def from_json(cls, d: dict) -> "TableEntry":
         return cls(d["paths"], d["n_rows"], d["schema"], d.get("partitioned", False),
-                   d.get("months", {}), d.get("month_rows", {}))
+                   d.get("months", {}))
 
-    def with_months(self, months: dict[str, str], month_rows: dict[str, int]) -> "TableEntry":
-        """This table with some months replaced (others kept as they are)."""
-        folders = {**self.months, **months}
-        rows = {**self.month_rows, **month_rows}
-        folders = {m: f for m, f in folders.items() if rows.get(m, 0) > 0}
-        rows = {m: n for m, n in rows.items() if m in folders}
-        return TableEntry(sorted(folders.values()), sum(rows.values()), self.schema_json, True,
-                          folders, rows)
+    def with_months(self, rewritten: "TableEntry", touched: list[str]) -> "TableEntry":
+        """This table with the ``touched`` months taken from ``rewritten``.
+
+        A touched month that ``rewritten`` has no rows for is dropped; all
+        other months keep their folders.
+        """
+        folders = {m: f for m, f in self.months.items() if m not in touched}
+        folders.update({m: f for m, f in rewritten.months.items() if m in touched})
+        return TableEntry(sorted(folders.values()), None, self.schema_json, True, folders)
 
 
 @dataclass
@@ -175,21 +174,21 @@ class WarehouseStore:
             return TableEntry([path], int(obs.get["n"]), schema_json)
         month = F.col(month_col)
         month = F.when(month >= 1_000_000, F.floor(month / 100)).otherwise(month).cast("int")
+        obs = Observation(f"rows_{name}_{run_id}")
         # Rebalance on the month: AQE packs small months into few files and
         # splits a large month over several tasks, so no task writes every month.
         (df.withColumn(MONTH_PARTITION, month).hint("rebalance", MONTH_PARTITION)
+         .observe(obs, F.count(F.lit(1)).alias("n"))
          .write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path))
         written = {n.split("=", 1)[1]: f"{path}/{n}"
                    for n in list_names(self.spark, path) if n.startswith(f"{MONTH_PARTITION}=")}
-        rows = self.month_counts(path) if written else {}
-        return TableEntry(sorted(written.values()), sum(rows.values()), schema_json, True,
-                          written, rows)
-
-    def month_counts(self, path: str) -> dict[str, int]:
-        """Rows per month folder of a written table; reads no column data."""
-        counts = (self.spark.read.parquet(path).groupBy(MONTH_PARTITION)
-                  .agg(F.count(F.lit(1)).alias("n")).collect())
-        return {str(r[MONTH_PARTITION]): int(r["n"]) for r in counts}
+        return TableEntry(sorted(written.values()), int(obs.get["n"]), schema_json, True, written)
+
+    def row_count(self, entry: TableEntry) -> int:
+        """Rows of a published table (counted only after partial rewrites)."""
+        if entry.n_rows is not None:
+            return entry.n_rows
+        return self.read_table(entry).count()
 
     def read_table(self, entry: TableEntry, months: list[str] | None = None) -> DataFrame:
         """The rows of a published table (optionally only some months)."""
