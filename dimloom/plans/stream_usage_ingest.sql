@@ -1,0 +1,4 @@
+-- with: usage_fact
+SELECT usage_sk, customer_id, cust_sk, service_id, service_sk, date_sk,
+       total_quantity, total_revenue
+FROM usage_fact
