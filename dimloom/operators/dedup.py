@@ -34,8 +34,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
         msg = F.concat(F.lit(f"two different rows share the key and {order_col}: "),
                        F.to_json(F.struct(*[F.col(k) for k in keys])))
         out = out.withColumn("_top", F.when(ok, F.col("_top")).otherwise(F.raise_error(msg)))
-    return out.select(*keys, *[F.col("_top").getField(c).alias(c) for c in [order_col] + others]
-                      ).select(*df.columns)
+    fields = {c: F.col("_top").getField(c) for c in [order_col] + others}
+    return out.select(*[F.col(c) if c in keys else fields[c].alias(c) for c in df.columns])
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

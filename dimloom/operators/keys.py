@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Rank accuracy of the bucket bounds; only balance depends on it.
 _QUANTILE_ACCURACY = 10_000
+# Inputs up to this many rows are numbered in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -43,14 +45,13 @@ def _bucket_expr(lead: Column, bounds: list) -> Column:
     return F.when(lead.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
 
 
-def bucket_bounds(df: DataFrame, lead: str, buckets: int) -> list:
-    """Approximate ``buckets``-quantiles of ``lead`` (one small aggregate)."""
-    if buckets <= 1:
-        return []
-    fracs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(F.col(lead), fracs, _QUANTILE_ACCURACY).alias("b")).first()
-    values = row["b"] if row and row["b"] is not None else []
-    return sorted(set(values))
+def bucket_bounds(df: DataFrame, lead: str, buckets: int) -> tuple[list, int]:
+    """Approximate ``buckets``-quantiles of ``lead`` and the row count, in one aggregate."""
+    fracs = [i / buckets for i in range(1, buckets)] if buckets > 1 else [0.5]
+    row = df.select(F.percentile_approx(F.col(lead), fracs, _QUANTILE_ACCURACY).alias("b"),
+                    F.count(F.lit(1)).alias("n")).first()
+    values = row["b"] if row["b"] is not None and buckets > 1 else []
+    return sorted(set(values)), int(row["n"])
 
 
 def bucket_offsets(with_bucket: DataFrame, n_buckets: int) -> list[int]:
@@ -65,22 +66,28 @@ def bucket_offsets(with_bucket: DataFrame, n_buckets: int) -> list[int]:
 
 
 def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos",
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None,
+                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in a global order.
 
     ``order_by`` are column names, the first numeric or date, and together a
     total order (end with a unique column) so the numbering is repeatable.
-    Two small aggregates fix the bucket bounds and the rows before each
-    bucket; the numbering itself is one window pass per bucket.  With
+    One aggregate gives the bucket bounds and the row count; inputs of at
+    most ``single_task_rows`` rows are then numbered by one window in one
+    task (a proven bound), larger ones get a second aggregate for the rows
+    before each bucket and are numbered one window per bucket.  With
     ``buckets=1`` (for inputs of proven small size) no aggregate runs.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
+    if n > 1:
+        bounds, total = bucket_bounds(df, order_by[0], n)
+        if total <= single_task_rows:
+            n = 1
     if n <= 1:
         w = Window.orderBy(*cols)
         return df.withColumn(pos_col, (F.row_number().over(w) - 1).cast("long"))
-    bounds = bucket_bounds(df, order_by[0], n)
     with_bucket = df.withColumn("_bucket", _bucket_expr(F.col(order_by[0]), bounds))
     offsets = bucket_offsets(with_bucket, len(bounds) + 1)
     w = Window.partitionBy("_bucket").orderBy(*cols)
@@ -91,9 +98,10 @@ def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos",
 
 
 def dense_keys(df: DataFrame, order_by: Sequence[str], sk_col: str,
-               start_after: int = 0, buckets: int | None = None) -> DataFrame:
+               start_after: int = 0, buckets: int | None = None,
+               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Number rows 1, 2, ... after ``start_after`` in ``order_by`` order."""
-    out = row_position(df, order_by, "_pos", buckets)
+    out = row_position(df, order_by, "_pos", buckets, single_task_rows)
     return out.withColumn(sk_col, (F.lit(int(start_after)) + F.col("_pos") + 1).cast("long")).drop("_pos")
 
 

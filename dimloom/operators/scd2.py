@@ -61,12 +61,13 @@ def versions_from_history(rows: DataFrame, key: str, tracked: Sequence[str],
         F.max(F.struct(F.col(order_col), (-h).alias("h"))).alias("_lo"))
     w = Window.partitionBy(key).orderBy(day_col)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (day_best
-               .withColumn("_state", F.max("_best").over(upto))
-               .withColumn("_hi", F.max("_hi").over(upto))
-               .withColumn("_lo", F.max("_lo").over(upto))
-               .withColumn("_rn", F.row_number().over(w))
-               .withColumn("_prev", F.lag("_state").over(w)))
+    running = day_best.select(
+        key, day_col,
+        F.max("_best").over(upto).alias("_state"),
+        F.max("_hi").over(upto).alias("_hi"),
+        F.max("_lo").over(upto).alias("_lo"),
+        F.row_number().over(w).alias("_rn"),
+        F.lag(F.max("_best").over(upto)).over(w).alias("_prev"))
     tie_ok = F.col("_hi").getField("h") == -F.col("_lo").getField("h")
     running = running.withColumn("_rn", F.when(tie_ok, F.col("_rn")).otherwise(F.raise_error(F.concat(
         F.lit("two different rows in one snapshot for "), F.col(key).cast("string")))))

@@ -75,10 +75,13 @@ def bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataF
     whose product is unknown, or whose start lies outside the calendar drop out.
     """
     a = assignments.filter(in_calendar(F.col("start_date"), cal_start, cal_end))
-    v = dim_customer.select("customer_id", "cust_sk", "effective_from", "effective_to")
+    sk = F.col("cust_sk") if "cust_sk" in dim_customer.columns else F.lit(None).cast("long")
+    v = dim_customer.select("customer_id", sk.alias("cust_sk"), "effective_from", "effective_to",
+                            "region", "customer_type")
     p = broadcast_if_small(dim_prod.select("product_id", "product_sk"), CATALOGUE_ROWS)
     return (a.join(v, "customer_id").join(p, "product_id")
             .select("cust_prod_id", "customer_id", "effective_from", "effective_to", "cust_sk",
+                    "region", "customer_type",
                     "product_id", "product_sk", "start_date", "end_date", "is_current",
                     date_key(F.col("start_date")).alias("start_date_sk"),
                     F.when(in_calendar(F.col("end_date"), cal_start, cal_end),

@@ -62,6 +62,20 @@ def fact_usage_from_daily(daily: DataFrame, dim_customer: DataFrame, dim_serv: D
         F.col("_r").cast("decimal(12,4)").alias("total_revenue"))
 
 
+def usage_in_force(daily: DataFrame, versions: DataFrame, services: DataFrame) -> DataFrame:
+    """Daily usage with service name and unit and the version's region and type."""
+    svc = broadcast_if_small(services.select("service_id", "service_name", "unit_of_measure"),
+                             CATALOGUE_ROWS)
+    v = versions.select("customer_id", "effective_from", "effective_to", "region", "customer_type")
+    j = point_in_time_join(daily.join(svc, "service_id"), v, "customer_id", "usage_date")
+    return j.select(
+        "customer_id", "service_id", "service_name", "unit_of_measure", "usage_date",
+        date_key(F.col("usage_date")).alias("date_sk"),
+        F.col("_q").cast("decimal(12,3)").alias("total_quantity"),
+        F.col("_r").cast("decimal(12,4)").alias("total_revenue"),
+        "region", "customer_type")
+
+
 def fact_usage(records: DataFrame, dim_customer: DataFrame, dim_serv: DataFrame,
                cal_start: dt.date = CALENDAR_START, cal_end: dt.date = CALENDAR_END) -> DataFrame:
     """Usage fact: one row per customer, service and day of cleaned records."""

@@ -75,20 +75,22 @@ def kpi_new_subscribers(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_new")))
 
 
-def prepaid_usage_revenue_by_month(fact_usage: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def prepaid_usage_revenue_by_month(usage: DataFrame) -> DataFrame:
     """Usage revenue of prepaid customer versions per month of the usage day."""
-    prepaid = dim_customer.filter(F.col("customer_type") == "Prepaid").select("cust_sk")
-    month = F.to_date((F.floor(F.col("date_sk") / 100) * 100 + 1).cast("string"), "yyyyMMdd")
-    return (fact_usage.join(prepaid, "cust_sk")
-            .groupBy(month.alias("month")).agg(F.sum("total_revenue").alias("_usage")))
+    return (usage.filter(F.col("customer_type") == "Prepaid")
+            .groupBy(F.trunc("usage_date", "month").alias("month"))
+            .agg(F.sum("total_revenue").alias("_usage")))
 
 
-def kpi_arpu(invoices: DataFrame, fact_usage: DataFrame, dim_customer: DataFrame,
-             customers: DataFrame, months: DataFrame) -> DataFrame:
-    """Postpaid invoice revenue plus prepaid usage revenue per active subscriber."""
+def kpi_arpu(invoices: DataFrame, usage: DataFrame, customers: DataFrame,
+             months: DataFrame) -> DataFrame:
+    """Postpaid invoice revenue plus prepaid usage revenue per active subscriber.
+
+    ``usage`` is the usage fact with each row's version type.
+    """
     billed = (invoices.groupBy(first_of_month(F.col("invoice_issued_date")).alias("month"))
               .agg(F.sum("total_charge").alias("_billed")))
-    usage = prepaid_usage_revenue_by_month(fact_usage, dim_customer)
+    usage = prepaid_usage_revenue_by_month(usage)
     subs = active_subscribers_by_month(customers, months)
     revenue = (F.coalesce(F.col("_billed"), F.lit(0)).cast("decimal(18,4)")
                + F.coalesce(F.col("_usage"), F.lit(0)).cast("decimal(18,4)")).cast("decimal(18,4)")
@@ -98,32 +100,32 @@ def kpi_arpu(invoices: DataFrame, fact_usage: DataFrame, dim_customer: DataFrame
                                        F.col("revenue").cast("double") / F.col("subscribers"))))
 
 
-def kpi_revenue_by_product_region(fact_billing: DataFrame, bridge: DataFrame,
-                                  plans: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Billed and paid by issue month, plan and region of the version in force."""
-    codes = broadcast_if_small(plans.select("product_sk", "product_code"), CATALOGUE_ROWS)
-    b = bridge.select("cust_prod_sk", "product_sk")
-    v = dim_customer.select("cust_sk", "region")
-    month = F.to_date((F.floor(F.col("date_sk") / 100) * 100 + 1).cast("string"), "yyyyMMdd")
-    j = fact_billing.join(b, "cust_prod_sk").join(codes, "product_sk").join(v, "cust_sk")
-    return (j.groupBy(month.alias("month"), "product_code", "region")
+def kpi_revenue_by_product_region(billing: DataFrame, plans: DataFrame) -> DataFrame:
+    """Billed and paid by issue month, plan and region of the version in force.
+
+    ``billing`` is the invoice fact with each row's plan and version region.
+    """
+    codes = broadcast_if_small(plans.select("product_id", "product_code"), CATALOGUE_ROWS)
+    j = billing.join(codes, "product_id")
+    return (j.groupBy(F.trunc("invoice_issued_date", "month").alias("month"), "product_code", "region")
             .agg(F.count(F.lit(1)).alias("n_invoices"),
                  F.sum("total_charge").cast("decimal(18,2)").alias("billed"),
                  F.sum("amount_paid").cast("decimal(18,2)").alias("paid")))
 
 
-def kpi_network_usage(fact_usage: DataFrame, dim_serv: DataFrame, customers: DataFrame,
-                      spark: SparkSession) -> DataFrame:
-    """Voice minutes, data MB and messages per month, in total and per subscriber."""
-    svc = broadcast_if_small(dim_serv.select("service_sk", "unit_of_measure"), CATALOGUE_ROWS)
-    month = F.to_date((F.floor(F.col("date_sk") / 100) * 100 + 1).cast("string"), "yyyyMMdd")
+def kpi_network_usage(usage: DataFrame, customers: DataFrame, spark: SparkSession) -> DataFrame:
+    """Voice minutes, data MB and messages per month, in total and per subscriber.
+
+    ``usage`` is the usage fact with each row's service unit.
+    """
+    month = F.trunc("usage_date", "month")
     unit = F.col("unit_of_measure")
 
     def total(u: str) -> Column:
         return F.coalesce(F.sum(F.when(unit == u, F.col("total_quantity"))),
                           F.lit(0)).cast("decimal(18,3)")
 
-    usage = (fact_usage.join(svc, "service_sk").groupBy(month.alias("month"))
+    usage = (usage.groupBy(month.alias("month"))
              .agg(total("MIN").alias("voice_minutes"), total("MB").alias("data_mb"),
                   total("SMS").alias("sms")))
     bounds = usage.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
@@ -157,15 +159,14 @@ def run_kpi_new_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_kpi_arpu(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
-    return kpi_arpu(w.clean_invoice, w.fact_usage, w.dim_customer, w.clean_customer,
-                    report_months(spark))
+    return kpi_arpu(w.clean_invoice, w.usage_in_force, w.clean_customer, report_months(spark))
 
 
 def run_kpi_revenue_by_product_region(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
-    return kpi_revenue_by_product_region(w.fact_billing, w.bridge, w.dim_product, w.dim_customer)
+    return kpi_revenue_by_product_region(w.billing_in_force, w.feeds.tariff_plan)
 
 
 def run_kpi_network_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
-    return kpi_network_usage(w.fact_usage, w.dim_service, w.clean_customer, spark)
+    return kpi_network_usage(w.usage_in_force, w.clean_customer, spark)

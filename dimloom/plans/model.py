@@ -82,6 +82,31 @@ class Warehouse:
     def daily_usage(self) -> DataFrame:
         return facts.daily_usage(self.clean_cdr, self.cal_start, self.cal_end)
 
+    # The same facts tied to the version in force by its natural key
+    # (customer, start day) instead of its surrogate key.  Reports that need
+    # the version's attributes but not its key use these, which saves the
+    # passes that number the versions.
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Customer versions without keys."""
+        return dimensions.dim_customer_versions(self.feeds.subscriber_feed, self.cal_start)
+
+    @cached_property
+    def usage_in_force(self) -> DataFrame:
+        """Daily usage with the service and the region and type in force that day."""
+        return facts.usage_in_force(self.daily_usage, self.versions, self.feeds.network_service)
+
+    @cached_property
+    def bridge_in_force(self) -> DataFrame:
+        return dimensions.keyed_bridge_rows(self.clean_assignment, self.versions, self.dim_product,
+                                            self.cal_start, self.cal_end)
+
+    @cached_property
+    def billing_in_force(self) -> DataFrame:
+        """Invoice fact rows with the plan and the region and type in force at issue."""
+        return facts.billing_matches(self.clean_invoice, self.bridge_in_force,
+                                     self.cal_start, self.cal_end)
+
     @cached_property
     def fact_usage(self) -> DataFrame:
         return facts.fact_usage_from_daily(self.daily_usage, self.dim_customer, self.dim_service,

@@ -148,7 +148,7 @@ def revenue_reconciliation(w: Warehouse) -> DataFrame:
             F.lit(measure).alias("measure"), F.lit(kind).alias("_kind"), "_v")
 
     inv = w.clean_invoice.select("billing_id", "total_charge")
-    fact_ids = w.fact_billing.groupBy("billing_id").agg(F.count(F.lit(1)).alias("_n"))
+    fact_ids = w.billing_in_force.groupBy("billing_id").agg(F.count(F.lit(1)).alias("_n"))
     b = inv.join(fact_ids, "billing_id", "left")
     charge = F.col("total_charge")
     parts = [
@@ -158,12 +158,12 @@ def revenue_reconciliation(w: Warehouse) -> DataFrame:
         part("billing", "dup", b, F.when(F.col("_n") > 1, charge * (F.col("_n") - 1))),
     ]
     outside = w.clean_cdr.filter(~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end))
-    in_fact = w.fact_usage.select("customer_id", "service_id", "date_sk")
+    in_fact = w.usage_in_force.select("customer_id", "service_id", "date_sk")
     dropped = (w.daily_usage.withColumn("date_sk", date_key(F.col("usage_date")))
                .join(in_fact, ["customer_id", "service_id", "date_sk"], "left_anti"))
     parts += [
         part("usage", "source", w.clean_cdr, F.col("revenue")),
-        part("usage", "fact", w.fact_usage, F.col("total_revenue")),
+        part("usage", "fact", w.usage_in_force, F.col("total_revenue")),
         part("usage", "rejected", outside, F.col("revenue")),
         part("usage", "rejected", dropped, F.col("_r")),
     ]
@@ -182,23 +182,24 @@ def load_row_counts(w: Warehouse) -> DataFrame:
                 for kind, df in (("n_read", read), ("n_written", written), ("n_rejected", rejected))]
 
     plans, services = w.feeds.tariff_plan, w.feeds.network_service
-    versions = w.dim_customer.select("customer_id")
-    bridge_ids = w.bridge.select("cust_prod_id")
-    billed_ids = w.fact_billing.select("billing_id")
-    fact_keys = w.fact_usage.select("customer_id", "service_id", "date_sk")
+    # Row counts do not depend on surrogate keys: count the key-free forms.
+    versions = w.versions.select("customer_id")
+    bridge_ids = w.bridge_in_force.select("cust_prod_id")
+    billed_ids = w.billing_in_force.select("billing_id")
+    fact_keys = w.usage_in_force.select("customer_id", "service_id", "date_sk")
     records = w.clean_cdr.select("customer_id", "service_id",
                                  date_key(F.to_date("usage_start")).alias("date_sk"))
     parts = (
         counts("dim_product", plans, w.dim_product, plans.join(w.dim_product, "product_id", "left_anti"))
         + counts("dim_service", services, w.dim_service,
                  services.join(w.dim_service, "service_id", "left_anti"))
-        + counts("dim_customer", w.clean_customer, w.dim_customer,
+        + counts("dim_customer", w.clean_customer, w.versions,
                  w.clean_customer.join(versions, "customer_id", "left_anti"))
-        + counts("dim_customer_product", w.clean_assignment, w.dim_customer_product,
+        + counts("dim_customer_product", w.clean_assignment, w.bridge_in_force,
                  w.clean_assignment.join(bridge_ids, "cust_prod_id", "left_anti"))
-        + counts("fact_billing", w.clean_invoice, w.fact_billing,
+        + counts("fact_billing", w.clean_invoice, w.billing_in_force,
                  w.clean_invoice.join(billed_ids, "billing_id", "left_anti"))
-        + counts("fact_usage", w.clean_cdr, w.fact_usage,
+        + counts("fact_usage", w.clean_cdr, w.usage_in_force,
                  records.join(fact_keys, ["customer_id", "service_id", "date_sk"], "left_anti")))
     out = _pivot_parts(parts, "load_name", ["n_read", "n_written", "n_rejected"], "long")
     return out.select("load_name", "n_read", "n_written", "n_rejected")

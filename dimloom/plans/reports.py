@@ -20,13 +20,12 @@ ACTIVE_AS_OF = dt.date(2025, 6, 30)
 TOP_USAGE_N = 10
 
 
-def usage_revenue_by_region_service(fact: DataFrame, dim_customer: DataFrame,
-                                    dim_serv: DataFrame) -> DataFrame:
-    """Usage revenue and quantity by the region in force on the usage day and by service."""
-    versions = dim_customer.select("cust_sk", "region")
-    svc = broadcast_if_small(dim_serv.select("service_sk", "service_name"), CATALOGUE_ROWS)
-    j = fact.join(versions, "cust_sk").join(svc, "service_sk")
-    return (j.groupBy("region", "service_name")
+def usage_revenue_by_region_service(usage: DataFrame) -> DataFrame:
+    """Usage revenue and quantity by the region in force on the usage day and by service.
+
+    ``usage`` is the usage fact with each row's version attributes and service.
+    """
+    return (usage.groupBy("region", "service_name")
             .agg(F.count_distinct("customer_id").alias("n_customers"),
                  F.sum("total_quantity").cast("decimal(18,3)").alias("total_quantity"),
                  F.sum("total_revenue").cast("decimal(18,4)").alias("total_revenue")))
@@ -212,7 +211,7 @@ def calendar_coverage(assignments: DataFrame, invoices: DataFrame, records: Data
 
 def run_usage_revenue_by_region_service(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
-    return usage_revenue_by_region_service(w.fact_usage, w.dim_customer, w.dim_service)
+    return usage_revenue_by_region_service(w.usage_in_force)
 
 
 def run_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +270,7 @@ def run_fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
-    return invoice_versions(w.clean_invoice, w.dim_customer)
+    return invoice_versions(w.clean_invoice, w.versions)
 
 
 def run_open_interval_join(spark: SparkSession, source_dir: str) -> DataFrame:

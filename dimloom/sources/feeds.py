@@ -31,20 +31,35 @@ def _check_schema(name: str, found: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: column types differ (found, declared): {wrong}")
 
 
+# Feed files already checked in this process: (path, size, modification time).
+_CHECKED_FILES: set[tuple[str, int, int]] = set()
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return path, int(status.getLen()), int(status.getModificationTime())
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str,
               schema: T.StructType | None = None) -> DataFrame:
     """Read one feed with its declared schema.
 
     The file's own schema (Parquet footer, no data scan) is compared with
     the declaration first, so a dropped or retyped column fails the run
-    instead of surfacing as nulls.  Only declared columns are selected, which
-    lets column pruning reach the scan.
+    instead of surfacing as nulls.  A file is checked once per version
+    (size and modification time); it is then read under the declared
+    schema, so no schema inference runs and column pruning reaches the scan.
     """
     declared = schema or FEEDS[name]
     path = feed_path(source_dir, name)
-    raw = spark.read.parquet(path)
-    _check_schema(name, raw.schema, declared)
-    return raw.select(*[F.col(f.name) for f in declared.fields])
+    version = _file_version(spark, path)
+    if version not in _CHECKED_FILES:
+        _check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED_FILES.add(version)
+    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass

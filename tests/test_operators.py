@@ -34,7 +34,8 @@ def test_dense_keys_equal_row_number_at_any_partitioning(spark):
     base = spark.createDataFrame(keys, "a long, b long")
     want = sorted((a, b, i + 1) for i, (a, b) in enumerate(sorted(keys)))
     for parts, buckets in ((1, None), (7, 3), (16, 13)):
-        got = dense_keys(base.repartition(parts), ["a", "b"], "sk", buckets=buckets)
+        got = dense_keys(base.repartition(parts), ["a", "b"], "sk", buckets=buckets,
+                         single_task_rows=0)
         assert sorted(tuple(r) for r in got.collect()) == want
 
 
@@ -253,6 +254,10 @@ def test_overlapping_pairs_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k long, id long, s date, e date")
     got = {tuple(r) for r in overlapping_pairs(df, "k", "id", "s", "e", chunk=7).collect()}
     assert got == _brute_overlaps(rows)
+    from dimloom.operators import intervals
+    spread = intervals.overlapping_pairs(df, "k", "id", "s", "e", chunk=3, single_task_rows=0)
+    got = {tuple(r) for r in spread.collect()}
+    assert got == _brute_overlaps(rows)
 
 
 def test_random_pick_is_uniform_and_repeatable(spark):
