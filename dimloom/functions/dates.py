@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def month_name(d: Column) -> Column:
 def days_between(start: Column, end: Column) -> Column:
     """Days from ``start`` to ``end`` (end minus start)."""
     return F.datediff(end, start)
+
+
+def ntz(moment: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime (or date at midnight).
+
+    Built from text, so it means the same wall-clock time in any session
+    time zone, like the feeds' own timestamps.
+    """
+    if not isinstance(moment, dt.datetime):
+        moment = dt.datetime.combine(moment, dt.time())
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import ntz
 from dimloom.functions.draws import uniform_index, uniform_unit
 from dimloom.functions.strings import CUSTOMER_TYPES
 from dimloom.operators.calendar import CALENDAR_START
@@ -154,7 +155,7 @@ def generate_cdrs(spark: SparkSession, n: int, customers: DataFrame, services: D
     start0 = dt.datetime.combine(as_of - dt.timedelta(days=CDR_WINDOW_DAYS), dt.time())
     window_s = CDR_WINDOW_DAYS * 86_400
     start = F.timestamp_add("SECOND", uniform_index(seed, "start", window_s, cid),
-                            F.lit(start0).cast("timestamp_ntz"))
+                            ntz(start0))
     length = uniform_index(seed, "length", MAX_SESSION_SECONDS + 1, cid)
     max_q = F.lit(1)
     for name, m in MAX_QUANTITY.items():

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import ntz
 from dimloom.operators.calendar import OPEN_END
 from dimloom.operators.intervals import overlapping_pairs
 from dimloom.operators.keys import dense_keys, surrogate_keys
@@ -30,12 +31,12 @@ def customer_keys(customers: DataFrame, keyed_before: dt.date = KEYED_BEFORE) ->
 
 
 def extracted_before(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
-    return subscriber_feed.filter(F.col("extracted_at") < F.lit(dt.datetime.combine(day, dt.time())))
+    return subscriber_feed.filter(F.col("extracted_at") < ntz(day))
 
 
 def extracted_through(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
     nxt = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return subscriber_feed.filter(F.col("extracted_at") < F.lit(nxt))
+    return subscriber_feed.filter(F.col("extracted_at") < ntz(nxt))
 
 
 def day_snapshot(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
@@ -45,7 +46,7 @@ def day_snapshot(subscriber_feed: DataFrame, day: dt.date) -> DataFrame:
     """
     start = dt.datetime.combine(day, dt.time())
     upto = extracted_through(subscriber_feed, day)
-    delivered = upto.filter(F.col("extracted_at") >= F.lit(start)).select("customer_id").distinct()
+    delivered = upto.filter(F.col("extracted_at") >= ntz(start)).select("customer_id").distinct()
     return cleanse_customer(upto.join(delivered, "customer_id", "left_semi"))
 
 

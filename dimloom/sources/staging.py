@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import ntz
 from dimloom.session import scratch_path
 from dimloom.sources.feeds import read_feed
 from dimloom.sources.schemas import FEEDS, SOURCE_SYSTEMS
@@ -17,7 +18,7 @@ STAGE_LOAD_TS = dt.datetime(2025, 9, 11, 2, 0, 0)
 
 def stage_load(df: DataFrame, source_system: str, load_ts: dt.datetime) -> DataFrame:
     """The feed's rows unchanged, plus ``load_date`` and ``source_system``."""
-    return df.select("*", F.lit(load_ts).cast("timestamp_ntz").alias("load_date"),
+    return df.select("*", ntz(load_ts).alias("load_date"),
                      F.lit(source_system).alias("source_system"))
 
 

@@ -172,3 +172,15 @@ def test_estimates_within_tolerance(spark, sf_small):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q[sid][name]]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_marks_do_not_depend_on_session_time_zone(spark, sf_small):
+    feed = read_feed(spark, sf_small, "cdrs")
+    utc = spark_rows(incremental.extract_delta(feed, "received_at", TS(2025, 9, 1), TS(2025, 9, 5)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = spark_rows(incremental.extract_delta(feed, "received_at", TS(2025, 9, 1), TS(2025, 9, 5)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == other and len(utc[1]) > 0
