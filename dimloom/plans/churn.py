@@ -90,11 +90,13 @@ def feature_rows(base: DataFrame, usage: DataFrame, bills: DataFrame) -> DataFra
     out = (base.join(prev_month, ["customer_id", "snapshot"], "left")
            .join(bills, ["customer_id", "snapshot"], "left")
            .fillna(0, subset=list(FEATURES[2:])))
+    # A missing value (unknown type, no usage) counts as 0 so every row can be scored.
     return out.select(
         "customer_id", "snapshot",
-        F.datediff(F.col("at_date"), F.col("activation_date")).cast("double").alias("tenure_days"),
-        (F.col("customer_type") == "Postpaid").cast("double").alias("is_postpaid"),
-        *[F.col(c).cast("double").alias(c) for c in FEATURES[2:]],
+        F.coalesce(F.datediff(F.col("at_date"), F.col("activation_date")).cast("double"),
+                   F.lit(0.0)).alias("tenure_days"),
+        F.coalesce((F.col("customer_type") == "Postpaid").cast("double"), F.lit(0.0)).alias("is_postpaid"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES[2:]],
         "label")
 
 

@@ -184,3 +184,18 @@ def test_marks_do_not_depend_on_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == other and len(utc[1]) > 0
+
+
+def test_churn_scores_every_active_customer(spark):
+    import os
+    from dimloom.plans import churn
+    w = Warehouse.from_dir(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    scores, auc = churn.churn_propensity(w)
+    rows = scores.collect()
+    d = F.col("deactivation_date")
+    as_of = churn.SCORE_AS_OF
+    active = (w.clean_customer.filter((F.col("activation_date") < F.lit(as_of))
+                                      & (d.isNull() | (d > F.lit(as_of)))).count())
+    assert len(rows) == active == len({r["customer_id"] for r in rows})
+    assert all(0.0 <= r["churn_score"] <= 1.0 for r in rows)
+    assert auc is not None and auc > 0.5  # held-out month ranks churners above chance
