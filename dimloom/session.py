@@ -37,12 +37,6 @@ def build_session(master: str | None = None, app_name: str = "dimloom",
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the session settings the jobs depend on for exact results."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -13,11 +13,10 @@ rows untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dimloom.plans.dimensions import customer_history_rows
 from dimloom.operators.scd2 import CUSTOMER_TRACKED, versions_from_history
-from dimloom.plans.dimensions import SNAPSHOT_CHECK_COLUMNS
+from dimloom.plans.dimensions import (
+    SNAPSHOT_CHECK_COLUMNS, customer_history_rows, keep_customer_keys)
 from dimloom.sources.schemas import DIM_CUSTOMER, SUBSCRIBER_FEED
 from dimloom.sources.store import TableEntry, WarehouseStore
 from dimloom.streaming.common import already_applied, publish_batch, run_file_stream
@@ -27,8 +26,6 @@ DIM_TABLE = "dim_customer"
 
 
 def customer_batch_handler(store: WarehouseStore):
-    from dimloom.plans.warehouse import keep_customer_keys
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, batch_id):
             return
