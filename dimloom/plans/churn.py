@@ -18,8 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.sizing import broadcast_if_small
@@ -107,6 +106,23 @@ def churn_model():
     return Pipeline(stages=[assembler, scaler, lr])
 
 
+def score_column(fitted) -> Column:
+    """The fitted model's probability of churn as a plain column expression.
+
+    The scaler's means and deviations and the coefficients are a handful of
+    numbers, so scoring is ordinary arithmetic inside whole-stage code
+    generation, with no model object shipped to the executors.
+    """
+    scaler, lr = fitted.stages[1], fitted.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    coef = lr.coefficients.toArray()
+    logit = F.lit(float(lr.intercept))
+    for name, m, sd, w in zip(FEATURES, mean, std, coef):
+        if sd > 0:
+            logit = logit + F.lit(float(w / sd)) * (F.col(name) - F.lit(float(m)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+
+
 def churn_propensity(w: Warehouse, as_of: dt.date = SCORE_AS_OF) -> tuple[DataFrame, float | None]:
     """Scores of customers active at ``as_of`` and the model's held-out AUC.
 
@@ -123,18 +139,19 @@ def churn_propensity(w: Warehouse, as_of: dt.date = SCORE_AS_OF) -> tuple[DataFr
     held = train.filter(F.col("snapshot") == F.lit(TRAIN_LAST))
     has_pos = F.col("label") == 1
     if fit_part.filter(has_pos).limit(1).count() and held.filter(has_pos).limit(1).count():
-        probe = churn_model().fit(fit_part)
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(probe.transform(held))
-    model = churn_model().fit(train)
+        probe = score_column(churn_model().fit(fit_part))
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score").evaluate(
+            held.withColumn("_score", probe))
+    score = score_column(churn_model().fit(train))
     d = F.col("deactivation_date")
     now = (w.clean_customer.select(*cols)
            .filter((F.col("activation_date") < F.lit(as_of)) & (d.isNull() | (d > F.lit(as_of))))
            .withColumn("snapshot", F.lit(dt.date(as_of.year, as_of.month, 1)))
            .withColumn("at_date", F.lit(as_of))
            .withColumn("label", F.lit(0.0)))
-    scored = model.transform(feature_rows(now, usage, bills))
+    scored = feature_rows(now, usage, bills)
     return (scored.select("customer_id", "tenure_days", "usage_records", "usage_revenue",
-                          vector_to_array("probability")[1].alias("churn_score")), auc)
+                          score.alias("churn_score")), auc)
 
 
 def run_churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
