@@ -199,3 +199,17 @@ def test_churn_scores_every_active_customer(spark):
     assert len(rows) == active == len({r["customer_id"] for r in rows})
     assert all(0.0 <= r["churn_score"] <= 1.0 for r in rows)
     assert auc is not None and auc > 0.5  # held-out month ranks churners above chance
+
+
+def test_redelivered_micro_batch_changes_nothing(spark, sf_small):
+    from dimloom.streaming.usage_ingest import usage_batch_handler
+    w = Warehouse.from_dir(spark, sf_small)
+    store = WarehouseStore(spark, scratch_path(spark, "batch-replay"))
+    handle = usage_batch_handler(store, w.dim_customer, w.dim_service)
+    batch = read_feed(spark, sf_small, "cdrs").dropDuplicates(["cdr_id"])
+    handle(batch, 0)
+    once = store.latest()
+    handle(batch, 0)  # the same batch delivered again after a failure
+    assert store.latest().version == once.version
+    got = store.read_table(once.tables["fact_usage"])
+    assert diff(spark_rows(got), spark_rows(w.fact_usage)) is None
