@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import date_key
-from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
+from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, OPEN_END, in_calendar
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.operators.temporal import point_in_time_join
 from dimloom.plans.dimensions import CATALOGUE_ROWS
@@ -88,16 +88,28 @@ def billing_matches(invoices: DataFrame, bridge: DataFrame,
     """Invoices joined to every bridge row in force on their issue date.
 
     The version must hold ``from <= d <= to`` and its assignment must cover
-    ``d`` (open end allowed).  One equi-join on ``customer_id`` carries both
-    range tests.
+    ``d`` (open end allowed), that is ``d`` lies in the intersection of the
+    two ranges.  Each bridge row is expanded to the calendar months that
+    intersection touches (at most the calendar's months), and invoices join
+    on customer and issue month with the exact range as a residual test.
+    An invoice so meets only the rows covering its month instead of every
+    row of its customer, and a customer with many invoices is spread over
+    its months.  Output rows carry ``_issue_month``.
     """
-    inv = invoices.filter(in_calendar(F.col("invoice_issued_date"), cal_start, cal_end))
-    b = bridge.withColumnRenamed("customer_id", "_b_customer_id")
+    inv = (invoices.filter(in_calendar(F.col("invoice_issued_date"), cal_start, cal_end))
+           .withColumn("_issue_month", F.trunc("invoice_issued_date", "month")))
+    lo = F.greatest(F.col("effective_from"), F.col("start_date"))
+    hi = F.least(F.col("effective_to"), F.coalesce(F.col("end_date"), F.lit(OPEN_END)), F.lit(cal_end))
+    b = (bridge.withColumn("_cov_from", lo).withColumn("_cov_to", hi)
+         .filter(F.col("_cov_from") <= F.col("_cov_to"))
+         .withColumn("_issue_month", F.explode(F.sequence(
+             F.trunc("_cov_from", "month"), F.trunc("_cov_to", "month"), F.expr("INTERVAL 1 MONTH"))))
+         .withColumnRenamed("customer_id", "_b_customer_id")
+         .withColumnRenamed("_issue_month", "_b_issue_month"))
     d = inv["invoice_issued_date"]
-    cond = ((inv["customer_id"] == b["_b_customer_id"])
-            & (b["effective_from"] <= d) & (d <= b["effective_to"])
-            & (b["start_date"] <= d) & (b["end_date"].isNull() | (d <= b["end_date"])))
-    return inv.join(b, cond).drop("_b_customer_id")
+    cond = ((inv["customer_id"] == b["_b_customer_id"]) & (inv["_issue_month"] == b["_b_issue_month"])
+            & (b["_cov_from"] <= d) & (d <= b["_cov_to"]))
+    return inv.join(b, cond).drop("_b_customer_id", "_b_issue_month", "_cov_from", "_cov_to")
 
 
 def billing_key(billing_id: F.Column, match_index: F.Column) -> F.Column:
@@ -115,7 +127,10 @@ def fact_billing(invoices: DataFrame, bridge: DataFrame) -> DataFrame:
     is already clustered by customer, so this adds a sort but no shuffle.
     """
     m = billing_matches(invoices, bridge)
-    idx = F.row_number().over(Window.partitionBy("customer_id", "billing_id").orderBy("cust_prod_id")) - 1
+    # An invoice has one issue month, so (customer, month, invoice) groups are
+    # the invoice's matches, and the join's partitioning already clusters them.
+    idx = F.row_number().over(
+        Window.partitionBy("customer_id", "_issue_month", "billing_id").orderBy("cust_prod_id")) - 1
     return m.select(
         billing_key(F.col("billing_id"), idx.cast("long")).alias("billing_sk"),
         "billing_id", "cust_prod_id", "cust_sk", "cust_prod_sk",
