@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-# Verdicts of earlier checks, by the plan's semantic hash and bound.
+# Results of earlier checks, by the plan's semantic hash and bound.
 _CHECKED: dict[tuple[int, int], bool] = {}
 _CHECKED_LIMIT = 256
 
