@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dimloom.functions.dates import date_key
 from dimloom.functions.strings import CUSTOMER_TYPES
 from dimloom.operators.calendar import in_calendar
+from dimloom.operators.sizing import broadcast_if_small
+from dimloom.plans.dimensions import CATALOGUE_ROWS
 from dimloom.operators.quality import (
     DomainRule, check_domain, check_foreign_key, check_not_null, check_unique, union_all)
 from dimloom.plans.model import Warehouse
@@ -93,12 +95,14 @@ def quality_report(w: Warehouse) -> DataFrame:
     fk = foreign_key_checks(w).groupBy(
         F.concat(F.lit("fk:"), "child_table", F.lit("."), "child_column").alias("rule")
     ).agg(F.sum("n_rows").alias("n_failed"))
-    records = w.clean_cdr
-    services = w.feeds.network_service.select("service_id")
-    outside = records.filter(~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end)) \
-        .agg(F.count(F.lit(1)).alias("n_failed")).select(F.lit("cdr_outside_calendar").alias("rule"), "n_failed")
-    unknown = records.join(services, "service_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("n_failed")).select(F.lit("cdr_unknown_service").alias("rule"), "n_failed")
+    # Both usage rules in one pass over the cleaned records.
+    services = broadcast_if_small(w.feeds.network_service.select(
+        "service_id", F.lit(True).alias("_known")), CATALOGUE_ROWS)
+    cdr_rules = (w.clean_cdr.join(services, "service_id", "left")
+                 .agg(F.count_if(~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end))
+                      .alias("cdr_outside_calendar"),
+                      F.count_if(F.col("_known").isNull()).alias("cdr_unknown_service"))
+                 .unpivot([], ["cdr_outside_calendar", "cdr_unknown_service"], "rule", "n_failed"))
     no_plan = postpaid_without_plan(w.clean_customer, w.clean_assignment) \
         .agg(F.count(F.lit(1)).alias("n_failed")).select(F.lit("postpaid_without_plan").alias("rule"), "n_failed")
     um = unmatched_invoices(w.clean_invoice, w.clean_assignment).agg(
@@ -118,7 +122,7 @@ def quality_report(w: Warehouse) -> DataFrame:
     rules += [(r, "warning") for r in ("cdr_outside_calendar", "cdr_unknown_service",
                                        "postpaid_without_plan", "invoice_unmatched",
                                        "invoice_multi_matched", "calendar_gap_end_date")]
-    counts = union_all([nn, uq, dm, fk, outside, unknown, no_plan, um, gap])
+    counts = union_all([nn, uq, dm, fk, cdr_rules, no_plan, um, gap])
     return (_rule_rows(spark, rules).join(counts, "rule", "left")
             .select("rule", F.coalesce(F.col("n_failed"), F.lit(0)).cast("long").alias("n_failed"),
                     "severity"))
@@ -143,30 +147,33 @@ def revenue_reconciliation(w: Warehouse) -> DataFrame:
     """
     amt = "decimal(18,4)"
 
-    def part(measure: str, kind: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(F.sum(value).cast(amt).alias("_v")).select(
-            F.lit(measure).alias("measure"), F.lit(kind).alias("_kind"), "_v")
+    def total(value) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(amt)
+
+    def stacked(df: DataFrame, measure: str, sums: dict) -> list[DataFrame]:
+        """One aggregate pass over ``df`` giving several (measure, kind, value) rows."""
+        one = df.agg(*[total(v).alias(k) for k, v in sums.items()])
+        return [one.select(F.lit(measure).alias("measure"), F.lit(k).alias("_kind"),
+                           F.col(k).alias("_v")) for k in sums]
 
-    inv = w.clean_invoice.select("billing_id", "total_charge")
     fact_ids = w.billing_in_force.groupBy("billing_id").agg(F.count(F.lit(1)).alias("_n"))
-    b = inv.join(fact_ids, "billing_id", "left")
-    charge = F.col("total_charge")
-    parts = [
-        part("billing", "source", inv, charge),
-        part("billing", "fact", b, F.when(F.col("_n").isNotNull(), charge)),
-        part("billing", "rejected", b, F.when(F.col("_n").isNull(), charge)),
-        part("billing", "dup", b, F.when(F.col("_n") > 1, charge * (F.col("_n") - 1))),
-    ]
-    outside = w.clean_cdr.filter(~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end))
+    b = w.clean_invoice.select("billing_id", "total_charge").join(fact_ids, "billing_id", "left")
+    charge, n = F.col("total_charge"), F.col("_n")
+    parts = stacked(b, "billing", {
+        "source": charge,
+        "fact": F.when(n.isNotNull(), charge),
+        "rejected": F.when(n.isNull(), charge),
+        "dup": F.when(n > 1, charge * (n - 1))})
+    outside = ~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end)
+    parts += stacked(w.clean_cdr, "usage", {
+        "source": F.col("revenue"), "rejected": F.when(outside, F.col("revenue"))})
+    # Revenue of in-calendar records the fact leaves out (unknown service or
+    # no customer version on the usage day).
     in_fact = w.usage_in_force.select("customer_id", "service_id", "date_sk")
     dropped = (w.daily_usage.withColumn("date_sk", date_key(F.col("usage_date")))
                .join(in_fact, ["customer_id", "service_id", "date_sk"], "left_anti"))
-    parts += [
-        part("usage", "source", w.clean_cdr, F.col("revenue")),
-        part("usage", "fact", w.usage_in_force, F.col("total_revenue")),
-        part("usage", "rejected", outside, F.col("revenue")),
-        part("usage", "rejected", dropped, F.col("_r")),
-    ]
+    parts += stacked(w.usage_in_force, "usage", {"fact": F.col("total_revenue")})
+    parts += stacked(dropped, "usage", {"rejected": F.col("_r")})
     out = _pivot_parts(parts, "measure", ["source", "fact", "rejected", "dup"], amt)
     return out.select(
         "measure", F.col("source").alias("source_total"), F.col("fact").alias("fact_total"),
