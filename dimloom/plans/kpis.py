@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import first_of_month
-from dimloom.operators.calendar import month_list
+from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, month_list
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.plans.dimensions import CATALOGUE_ROWS
 from dimloom.plans.model import Warehouse
@@ -24,13 +24,13 @@ KPI_FIRST_MONTH = dt.date(2020, 1, 1)
 KPI_LAST_MONTH = dt.date(2025, 9, 1)
 
 
-def _counts_along_months(months: DataFrame, first: Column, after_last: Column,
+def _counts_along_months(months: DataFrame, lo: dt.date, first: Column, after_last: Column,
                          rows: DataFrame, name: str) -> DataFrame:
     """Rows counted in every month m with first <= m < after_last (null = open).
 
-    Deltas before the report's first month are folded onto it.
+    ``months`` are consecutive month starts from ``lo``; deltas before ``lo``
+    are folded onto it.
     """
-    lo = months.agg(F.min("month").alias("m")).first()["m"]
     plus = rows.select(F.greatest(first, F.lit(lo)).alias("month"), F.lit(1).alias("_d"))
     minus = (rows.filter(after_last.isNotNull())
              .select(F.greatest(after_last, F.lit(lo)).alias("month"), F.lit(-1).alias("_d")))
@@ -41,7 +41,8 @@ def _counts_along_months(months: DataFrame, first: Column, after_last: Column,
             .select("month", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(run).cast("long").alias(name)))
 
 
-def active_subscribers_by_month(customers: DataFrame, months: DataFrame) -> DataFrame:
+def active_subscribers_by_month(customers: DataFrame, months: DataFrame,
+                                first_month: dt.date = KPI_FIRST_MONTH) -> DataFrame:
     """Customers active on at least one day of each month.
 
     Active on day d: activation_date <= d and (no deactivation or d < deactivation).
@@ -50,15 +51,17 @@ def active_subscribers_by_month(customers: DataFrame, months: DataFrame) -> Data
     live = customers.filter(e.isNull() | (a < e))
     first = F.trunc(a, "month")
     after_last = F.add_months(F.trunc(F.date_sub(e, 1), "month"), 1)
-    return _counts_along_months(months, first, after_last, live, "subscribers")
+    return _counts_along_months(months, first_month, first, after_last, live, "subscribers")
 
 
-def kpi_churn_rate(customers: DataFrame, months: DataFrame) -> DataFrame:
+def kpi_churn_rate(customers: DataFrame, months: DataFrame,
+                   first_month: dt.date = KPI_FIRST_MONTH) -> DataFrame:
     """Share of the opening base (activated before m, not gone before m) deactivated in m."""
     a, e = F.col("activation_date"), F.col("deactivation_date")
     first = F.add_months(F.trunc(a, "month"), 1)
     live = customers.filter(e.isNull() | (F.trunc(e, "month") >= first))
-    opening = _counts_along_months(months, first, F.add_months(F.trunc(e, "month"), 1), live, "opening")
+    opening = _counts_along_months(months, first_month, first, F.add_months(F.trunc(e, "month"), 1),
+                                   live, "opening")
     churned = (live.filter(e.isNotNull()).groupBy(F.trunc(e, "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("churned")))
     return (opening.join(churned, "month", "left")
@@ -128,12 +131,11 @@ def kpi_network_usage(usage: DataFrame, customers: DataFrame, spark: SparkSessio
     usage = (usage.groupBy(month.alias("month"))
              .agg(total("MIN").alias("voice_minutes"), total("MB").alias("data_mb"),
                   total("SMS").alias("sms")))
-    bounds = usage.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
-    if bounds["lo"] is None:
-        months = month_list(spark, KPI_FIRST_MONTH, KPI_FIRST_MONTH).limit(0)
-    else:
-        months = month_list(spark, bounds["lo"], bounds["hi"])
-    subs = active_subscribers_by_month(customers, months)
+    # Usage lies in the calendar: count subscribers along its months and keep
+    # the months that have usage.
+    first = dt.date(CALENDAR_START.year, CALENDAR_START.month, 1)
+    months = month_list(spark, first, dt.date(CALENDAR_END.year, CALENDAR_END.month, 1))
+    subs = active_subscribers_by_month(customers, months, first)
 
     def per_sub(c: str) -> Column:
         return F.when(F.col("subscribers") > 0, F.col(c).cast("double") / F.col("subscribers"))
