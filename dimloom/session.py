@@ -47,19 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     operator; in local mode (one machine) an unset value is filled with a
     fresh temporary folder so that tests and notebooks run unchanged.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
     if configured:
         return configured
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a folder that every "
             "executor can reach")
-    folder = tempfile.mkdtemp(prefix="dimloom-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
