@@ -13,21 +13,29 @@ MIN_WORDS = 50
 KEEP_PROBABILITY = 0.5
 
 
-def _repeated_words(hashes: Column, count: Column) -> Column:
-    """Words within three-word windows whose hash occurs at least twice.
+def _sorted_windows(windows: Column) -> Column:
+    """Hashes of windows with their positions in order, so equal ones are neighbours.
 
-    Sorting the hashes with their positions puts equal windows side by side;
-    each repeated window then adds the words up to the next one, at most three.
+    Empty where no hash occurs twice, as in most texts.
     """
-    placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    again = F.array_sort(F.filter(F.transform(placed, lambda x, k: F.when(
-        (x["h"] == F.get(placed, k - F.lit(1))["h"]) | (x["h"] == F.get(placed, k + F.lit(1))["h"]),
-        x["i"])), lambda i: i.isNotNull()))
-    covered = F.aggregate(again, F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last")),
-                          lambda a, i: F.struct(
-        (a["words"] + F.least(F.lit(3), i - a["last"])).alias("words"), i.alias("last")))
-    return F.when(F.size(F.array_distinct(hashes)) == count, F.lit(0)).otherwise(
-        covered["words"])
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.array_sort(
+        F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+
+
+def _covered_words(name: str) -> Column:
+    """Words within repeated three-word windows, from the column of sorted windows.
+
+    Each repeated window adds the words from the last one's end, at most three.
+    The column is referred to by name: inside a lambda an expression would be
+    evaluated anew for every element.
+    """
+    again = F.filter(F.transform(name, lambda x, k: F.when(
+        (x["h"] == F.get(name, k - F.lit(1))["h"]) | (x["h"] == F.get(name, k + F.lit(1))["h"]),
+        x["i"])), lambda i: i.isNotNull())
+    return F.coalesce(F.aggregate(
+        F.array_sort(again), F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last")),
+        lambda a, i: F.struct((a["words"] + F.least(F.lit(3), i - a["last"])).alias("words"),
+                              i.alias("last")))["words"], F.lit(0))
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -43,14 +51,13 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         windows > F.lit(0), F.transform(F.sequence(F.lit(0), windows - F.lit(1)), lambda i: F.xxhash64(
             F.get("_words", i), F.get("_words", i + F.lit(1)), F.get("_words", i + F.lit(2))))
         ).otherwise(F.array().cast("array<bigint>")))
-    return hashed.select(
+    return hashed.withColumn("_sorted", _sorted_windows(F.col("_windows"))).select(
         *docs.columns,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_windows"), F.size("_windows")).cast("long").alias(
-            "n_repeat_words"),
+        _covered_words("_sorted").cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"))
