@@ -17,6 +17,7 @@ from dimloom.sources.feeds import feed_path
 FEATURES = 1 << 18
 TRAIN_DOCS = 8000
 MIN_DOCS = 4
+MIN_DEVIATIONS = 4.0
 STEPS = 60
 KEEP_PROBABILITY = 0.5
 KNOWN_WORDS = 500_000
@@ -83,12 +84,24 @@ class LinearScorer:
     def fit(rows: list[np.ndarray], answers: np.ndarray, prior: float) -> LinearScorer:
         """Fit to feature numbers and probabilities of being good.
 
-        Features of fewer than ``MIN_DOCS`` texts stay out.  The sample may hold
-        more bad texts than the corpus; ``prior``, the corpus' share of good
-        ones, corrects the bias.
+        Only features of at least ``MIN_DOCS`` texts whose share among good and
+        bad texts differs by over ``MIN_DEVIATIONS`` standard deviations count,
+        so the many words of a long text do not drown a few telling ones.  The
+        sample may hold more bad texts than the corpus; ``prior``, the corpus'
+        share of good ones, corrects the bias.
         """
-        counts = np.bincount(np.concatenate([np.unique(r) for r in rows]), minlength=FEATURES)
-        rows = [r[counts[r] >= MIN_DOCS] for r in rows]
+        good = answers >= 0.5
+        held = [np.unique(r) for r in rows]
+        in_good, in_bad = (np.bincount(np.concatenate([np.zeros(0, int), *(
+            h for h, g in zip(held, good) if g == side)]), minlength=FEATURES)
+            for side in (True, False))
+        n_good, n_bad = good.sum() + 1, (~good).sum() + 1
+        counts = in_good + in_bad
+        share = (counts + 1) / (len(rows) + 2)
+        deviations = np.abs(in_good / n_good - in_bad / n_bad) / np.sqrt(
+            share * (1 - share) * (1 / n_good + 1 / n_bad))
+        telling = (counts >= MIN_DOCS) & (deviations > MIN_DEVIATIONS)
+        rows = [r[telling[r]] for r in rows]
         features = np.concatenate(rows)
         of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         share = float(np.clip(answers.mean(), 0.01, 0.99))
@@ -141,8 +154,8 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "
     """Train the classifier on all documents' votes and a bounded sample of texts.
 
     The labellers' accuracies come from the votes on all documents.  Where
-    ``labels`` (``id_col``, ``quality``, ``toxic``) holds a document, its
-    entries are two more votes.  The scorer then learns the posteriors of at
+    ``labels`` (``id_col``, ``quality``, ``toxic``) holds a document, there is
+    one more vote: good if it is of quality and not toxic.  The scorer then learns the posteriors of at
     most ``train_docs`` documents, labelled ones first and half of them
     more likely bad than good where there are as many.  None without documents.
     """
@@ -153,17 +166,18 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "
     rows = rows.select("id", "hash", *[F.get("votes", F.lit(i)).alias(n)
                                        for i, n in enumerate(names)])
     if labels is not None:
-        known = labels.select(F.col(id_col).alias("id"), (F.col("quality") > F.lit(0)).alias("q"),
-                              (F.col("toxic") == F.lit(0)).alias("t")).dropDuplicates(["id"])
+        known = labels.groupBy(F.col(id_col).alias("id")).agg(
+            F.min((F.col("quality") > F.lit(0)) & (F.col("toxic") == F.lit(0))).alias("label"))
         rows = rows.join(known, "id", "left")
-        names += ["q", "t"]
+        names.append("label")
     rows = stored(rows, "label-votes")
     model = fit_vote_columns(rows, names)
     judged = rows.withColumn("good", model.probability([F.col(n) for n in names]))
-    first = (F.col("t").isNull() if labels is not None else F.lit(False)).cast("int")
-    order = [first, F.xxhash64("hash", "id")]
-    sample = judged.filter(F.col("good") < F.lit(0.5)).orderBy(*order).limit(train_docs // 2).union(
-        judged.filter(F.col("good") >= F.lit(0.5)).orderBy(*order).limit(train_docs // 2))
+    if labels is not None and not judged.filter(F.col("label").isNotNull()).isEmpty():
+        judged = judged.filter(F.col("label").isNotNull())
+    order = F.xxhash64("hash", "id")
+    sample = judged.filter(F.col("good") < F.lit(0.5)).orderBy(order).limit(train_docs // 2).union(
+        judged.filter(F.col("good") >= F.lit(0.5)).orderBy(order).limit(train_docs // 2))
     chosen = docs.withColumn("_hash", F.xxhash64(text_col)).join(
         F.broadcast(sample.select("id", "hash", "good").dropDuplicates(["id", "hash"])),
         F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))

@@ -9,6 +9,10 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, functions as F
 
 ROUNDS = 50
+# Each voter looks for one kind of defect: it passes nearly every good row, and most bad ones,
+# whose defect is another.  Within these bounds no set of clean votes outweighs a bad one.
+PASS_GOOD = (0.995, 0.9999)
+PASS_BAD = (0.8, 0.99)
 
 
 @dataclass(frozen=True)
@@ -49,13 +53,13 @@ def fit_votes(patterns: list[tuple[tuple[bool | None, ...], int]]) -> VoteModel:
         total = sum(n for _, n in patterns)
         prior = (9 + sum(p * n for p, (_, n) in zip(good, patterns))) / (10 + total)
         rates = []
-        # One pseudo-row with a good and a bad vote keeps unanimous voters off certainty.
-        for share in (good, [1 - p for p in good]):
-            cast = [1e-6 + sum(p * n for p, (v, n) in zip(share, patterns) if v[j] is not None)
+        for share, (least, most) in ((good, PASS_GOOD), ([1 - p for p in good], PASS_BAD)):
+            cast = [sum(p * n for p, (v, n) in zip(share, patterns) if v[j] is not None)
                     for j in range(voters)]
             yes = [sum(p * n for p, (v, n) in zip(share, patterns) if v[j])
                    for j in range(voters)]
-            rates.append(tuple((y + 1) / (c + 2) for y, c in zip(yes, cast)))
+            rates.append(tuple(min(most, max(least, (y + 1) / (c + 2)))
+                               for y, c in zip(yes, cast)))
         model = VoteModel(prior, *rates)
         good = [1 / (1 + exp(-max(-500.0, min(500.0, model.log_odds(v))))) for v, _ in patterns]
     return model
