@@ -26,30 +26,54 @@ PIECE_FIELDS = "piece int, start long, length long, ids binary"
 class WordTokens:
     """Token ids of texts, each distinct word encoded once.
 
-    For vocabularies whose pre-tokeniser drops white space: encoding the
-    words between blanks and joining the ids equals encoding the text.  At
-    most ``KNOWN_WORDS`` words are remembered; then the memory starts anew.
+    For vocabularies that drop white space and letter case: encoding the
+    lower-cased words between blanks and joining the ids equals encoding the
+    text.  At most ``KNOWN_WORDS`` words are remembered; then the memory
+    starts anew.
     """
 
+    MARK = "\x01"
+
     def __init__(self, tokenizer_file: str):
         # One encoding thread per task: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of every text, followed by the end id."""
+        self.mark, = self._ids(self.MARK)
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words together, with a mark between any two that tells them apart."""
+        plain = [w for w in words if self.MARK.encode() not in w]
+        for start in range(0, len(plain), 1000):
+            part = plain[start:start + 1000]
+            ids = np.array(self._ids(f" {self.MARK} ".join(w.decode() for w in part)), "<u4")
+            ends = [0, *(4 * np.flatnonzero(ids == self.mark) + 4).tolist(), 4 * len(ids) + 4]
+            raw = ids.tobytes()
+            self.known.update((w, raw[a:b - 4]) for w, a, b in zip(part, ends, ends[1:]))
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of every UTF-8 text, followed by the end id."""
         for start in range(0, len(texts), 200):
-            words = [t.replace("\n", " ").split(" ") for t in texts[start:start + 200]]
-            if len(self.ids) > KNOWN_WORDS:
-                self.ids.clear()
-            new = list(set(chain.from_iterable(words)).difference(self.ids))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+            # Only special tokens, which begin with "<|", tell upper from lower case.
+            words = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ")
+                     for t in texts[start:start + 200]]
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            new = set(chain.from_iterable(words)).difference(self.known)
+            # A full stop or comma after a letter or digit is a token of its own.
+            ended = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+            self._learn(list((new.difference(ended) | {w[:-1] for w in ended} | {b".", b","})
+                             .difference(self.known)))
+            for word in ended:
+                self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
             for of_text in words:
-                yield b"".join(map(self.ids.__getitem__, of_text)) + END_ID.to_bytes(4, "little")
+                yield b"".join(map(self.known.__getitem__, of_text)) + END_ID.to_bytes(4, "little")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
@@ -70,7 +94,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 ids, of_row, piece = [], [], []
-                texts = [t or "" for t in batch.column(1).to_pylist()]
+                texts = [t or b"" for t in batch.column(1).to_pylist()]
                 for row, encoded in enumerate(encoder.encode(texts)):
                     for k in range(-(-len(encoded) // width)):
                         ids.append(encoded[k * width:(k + 1) * width])
@@ -83,7 +107,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                     pa.array([len(i) // 4 for i in ids], pa.int64()),
                     pa.array(ids, pa.binary())], ["id", "piece", "start", "length", "ids"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"id {kind}, {PIECE_FIELDS}").withColumnRenamed("id", id_col)
 
