@@ -37,7 +37,8 @@ SEGMENT = 1 << 20
 BATCHES = 4
 RUNS_PER_ROW = 512
 
-PLACES = "doc long, start long, windows int, lead long, run long"
+# A row without a lead is a stretch of windows that recur within their own segment.
+PLACES = "doc long, start long, windows int, lead long, run long, copies int"
 _ONE = np.uint64(1)
 
 
@@ -96,6 +97,17 @@ def named_places(data: bytes, valid: np.ndarray | None = None) -> tuple[np.ndarr
     return starts, ends - starts, leads[named[starts]], text.hashes(starts, ends + WINDOW - 1)
 
 
+def stretches(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that follow one another in a document, joined: document, start and windows."""
+    order = np.lexsort((starts, docs))
+    docs, starts, windows = docs[order], starts[order], windows[order]
+    breaks = (np.diff(docs) != 0) | (starts[1:] != (starts + windows)[:-1])
+    first = np.flatnonzero(np.append(len(docs) > 0, breaks))
+    total = np.add.reduceat(windows, first) if len(first) else windows[:0]
+    return docs[first], starts[first], total
+
+
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Named places of every document; short ones share a segment, long ones are cut."""
     def places(parts: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -107,11 +119,26 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             valid[max(0, end - WINDOW + 1):end] = False
         starts, windows, leads, runs = named_places(b"".join(p for _, _, p in parts), valid)
         of = np.searchsorted(ends, starts, side="right")
-        shift = np.array([o for _, o, _ in parts]) - (ends - sizes)
+        starts = starts + (np.array([o for _, o, _ in parts]) - (ends - sizes))[of]
+        # Equal runs of one document, as in a word repeated over and over, enter the index once.
+        order = np.lexsort((starts, runs, leads, of))
+        of, starts, windows = of[order], starts[order], windows[order]
+        leads, runs = leads[order], runs[order]
+        first = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (leads[1:] != leads[:-1])
+                                         | (runs[1:] != runs[:-1])))
+        copies = np.diff(np.append(first, len(of)))
+        again = np.repeat(copies > 1, copies)
+        own, at, count = stretches(of[again], starts[again], windows[again])
+        docs = np.array([d for d, _, _ in parts], "i8")
+        none = np.zeros(len(own), "i8")
+        known = np.append(np.ones(len(first), bool), none > 0)
         return pa.RecordBatch.from_arrays([
-            pa.array(np.array([d for d, _, _ in parts], "i8")[of]), pa.array(starts + shift[of]),
-            pa.array(windows.astype("i4")), pa.array(leads.view("i8")), pa.array(runs.view("i8"))],
-            ["doc", "start", "windows", "lead", "run"])
+            pa.array(docs[np.append(of[first], own)]), pa.array(np.append(starts[first], at)),
+            pa.array(np.append(windows[first], count).astype("i4")),
+            pa.array(np.append(leads[first].view("i8"), none), mask=~known),
+            pa.array(np.append(runs[first].view("i8"), none), mask=~known),
+            pa.array(np.append(copies, none).astype("i4"))],
+            ["doc", "start", "windows", "lead", "run", "copies"])
 
     waiting, size = [], 0
     for batch in batches:
@@ -136,22 +163,25 @@ class SuffixFamily:
 
     levels: list[tuple[int, DataFrame]] = field(default_factory=list)
 
-    def add(self, places: DataFrame) -> list[DataFrame]:
-        """Index a batch's places and return the leads that it repeats."""
-        def array(leads: DataFrame) -> DataFrame:
-            return stored(leads.groupBy("lead").agg(F.sum("copies").alias("copies"))
-                          .sortWithinPartitions("lead"), "suffixes")
-
-        new = array(places.select("lead", F.lit(1).cast("long").alias("copies")))
+    @staticmethod
+    def array(leads: DataFrame) -> DataFrame:
+        return stored(leads.groupBy("lead").agg(F.sum("copies").alias("copies"))
+                      .sortWithinPartitions("lead"), "suffixes")
+
+    def add(self, places: DataFrame) -> DataFrame:
+        """Index a batch's places and return the leads that occur again through it.
+
+        Arrays of equal rank merge before the next batch arrives, so the last
+        batch costs no merge.
+        """
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (rank, one), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((rank + 1, self.array(one.union(other))))
+        new = self.array(places.select("lead", F.col("copies").cast("long").alias("copies")))
         found = [new.filter(F.col("copies") > F.lit(1)).select("lead")]
         found += [new.join(old.select("lead"), "lead").select("lead") for _, old in self.levels]
-        found = [stored(reduce(DataFrame.union, found).distinct(), "repeated-leads")]
-        rank = 0
-        while self.levels and self.levels[-1][0] == rank:
-            new = array(self.levels.pop()[1].union(new))
-            rank += 1
-        self.levels.append((rank, new))
-        return found
+        self.levels.append((0, new))
+        return reduce(DataFrame.union, found)
 
 
 def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,13 +221,9 @@ def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             _, place, copies = np.unique(hashes, return_inverse=True, return_counts=True)
             again = copies[place] > 1
             doc, start = doc[again], start[again]
-            order = np.lexsort((start, doc))
-            doc, start = doc[order], start[order]
-            breaks = (np.diff(doc) != 0) | (np.diff(start) != 1)
-            first = np.flatnonzero(np.append(len(doc) > 0, breaks))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(doc[first]), pa.array(start[first]),
-                pa.array(np.diff(np.append(first, len(doc))).astype("i4"))],
+            doc, start, count = stretches(doc, start, np.ones(len(doc), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(start), pa.array(count.astype("i4"))],
                 ["doc", "start", "windows"])
 
 
@@ -206,14 +232,16 @@ def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
 
     ``rows`` holds ``doc``, a key without nulls, and ``text`` in bytes.
     """
-    places = stored(rows.mapInArrow(_sample, PLACES), "places")
-    family, leads = SuffixFamily(), []
-    for number in range(batches):
-        leads += family.add(places.filter(
-            F.pmod(F.xxhash64("doc"), F.lit(batches)) == F.lit(number)))
-    repeated = stored(places.join(reduce(DataFrame.union, leads).distinct(), "lead"), "repeated")
+    sampled = stored(rows.mapInArrow(_sample, PLACES), "places")
+    places = sampled.filter(F.col("lead").isNotNull())
+    within = sampled.filter(F.col("lead").isNull()).select("doc", "start", "windows")
+    family = SuffixFamily()
+    leads = [family.add(places.filter(F.pmod(F.xxhash64("doc"), F.lit(batches)) == F.lit(number)))
+             for number in range(batches)]
+    repeated = stored(places.join(
+        stored(reduce(DataFrame.union, leads).distinct(), "repeated-leads"), "lead"), "repeated")
     runs = stored(repeated.groupBy("lead", "run").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start", "windows")).alias("one")),
+        F.sum("copies").alias("copies"), F.min(F.struct("doc", "start", "windows")).alias("one")),
         "runs")
     leads_with_variants = runs.groupBy("lead").agg(F.count(F.lit(1)).alias("variants")).filter(
         F.col("variants") > F.lit(1))
@@ -229,7 +257,7 @@ def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
         "doc", "starts", "hashes")).alias("members")).filter(
         F.size("members") > F.lit(1)).select("members").mapInArrow(
         _equal_windows, "doc long, start long, windows int")
-    return whole.union(equal)
+    return whole.union(equal).union(within)
 
 
 def merged_spans(starts: np.ndarray, windows: np.ndarray) -> list[tuple[int, int]]:
