@@ -117,7 +117,7 @@ class OpenBins:
 
     Bit ``f`` of ``spaces`` is set while a bin with ``f`` free places is open,
     so the tightest bin that still takes an item is one shift and one lowest
-    set bit away.  When all bins are in use the fullest is closed.
+    set bit away.  When more than ``limit`` bins are open the fullest is closed.
     """
 
     def __init__(self, capacity: int, limit: int):
@@ -143,11 +143,11 @@ class OpenBins:
             self.made += 1
         rest = free - size
         if rest:
-            if self.count == self.limit:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
             self.bins.setdefault(rest, []).append(number)
             self.spaces |= 1 << rest
             self.count += 1
+            if self.count > self.limit:
+                self._take((self.spaces & -self.spaces).bit_length() - 1)
         return number, self.capacity - free
 
 
