@@ -178,10 +178,11 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "
     order = F.xxhash64("hash", "id")
     sample = judged.filter(F.col("good") < F.lit(0.5)).orderBy(order).limit(train_docs // 2).union(
         judged.filter(F.col("good") >= F.lit(0.5)).orderBy(order).limit(train_docs // 2))
-    chosen = docs.withColumn("_hash", F.xxhash64(text_col)).join(
+    chosen = docs.select(raw.alias("_raw"), F.col(id_col).alias("_id"),
+                         F.xxhash64(text_col).alias("_hash")).join(
         F.broadcast(sample.select("id", "hash", "good").dropDuplicates(["id", "hash"])),
-        F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
-    examples = chosen.select(F.arrow_udf(_features, "binary")(raw), "good").collect()
+        F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
+    examples = chosen.select(F.arrow_udf(_features, "binary")("_raw"), "good").collect()
     if not examples:
         return None
     return LinearScorer.fit([np.frombuffer(e[0], "<i4") for e in examples],
