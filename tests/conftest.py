@@ -18,9 +18,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[*]", app_name="dimloom-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="dimloom-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimloom-tests-"))
     yield session
 
 
