@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.operators.calendar import OPEN_END
-from dimloom.operators.keys import SINGLE_TASK_ROWS, row_position
+from dimloom.operators.keys import row_position
 
 # Partner positions expanded per task unit; bounds the output of one row.
 PAIR_CHUNK = 4096
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start_col: str, end_col: str,
-                      open_end: dt.date = OPEN_END, chunk: int = PAIR_CHUNK,
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      open_end: dt.date = OPEN_END, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Pairs (first_id < second_id) of one key whose closed ranges share a day.
 
     An open (null) end counts as ``open_end``; intervals ending before they
@@ -38,15 +37,14 @@ def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start_col: st
                            F.col(start_col).alias("_s"),
                            F.coalesce(F.col(end_col), F.lit(open_end)).alias("_e"))
           .filter(F.col("_s").isNotNull() & (F.col("_e") >= F.col("_s")) & F.col("_k").isNotNull()))
-    starts = row_position(iv, ["_k", "_s", "_id"], "_p", single_task_rows=single_task_rows)
+    starts = row_position(iv, ["_k", "_s", "_id"], "_p")
     # Merge start points (kind 0) and end points (kind 1); a start on the end
     # day sorts first, so it counts as covered.
     points = (iv.select("_k", F.col("_s").alias("_d"), F.lit(0).alias("_kind"), "_id")
               .unionByName(iv.select("_k", F.col("_e").alias("_d"), F.lit(1).alias("_kind"), "_id")))
-    merged = (row_position(points, ["_k", "_d", "_kind", "_id"], "_m", single_task_rows=single_task_rows)
+    merged = (row_position(points, ["_k", "_d", "_kind", "_id"], "_m")
               .filter(F.col("_kind") == 1))
-    ends = row_position(iv.select("_k", F.col("_e").alias("_d"), "_id"), ["_k", "_d", "_id"], "_q",
-                        single_task_rows=single_task_rows)
+    ends = row_position(iv.select("_k", F.col("_e").alias("_d"), "_id"), ["_k", "_d", "_id"], "_q")
     # Starts at or before i's end (same key or earlier keys), minus one: the last partner position.
     last = (merged.join(ends, ["_k", "_d", "_id"])
             .select("_id", (F.col("_m") - F.col("_q") - 1).alias("_last")))

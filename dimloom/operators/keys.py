@@ -1,108 +1,49 @@
-"""Dense surrogate keys without funnelling rows through one partition.
+"""Surrogate keys: dense numbering at any size, and keys that survive reloads.
 
 A global ``row_number()`` window moves every row into a single task.  Here
-rows are split into ordered buckets on the leading order column, numbered
-inside each bucket, and shifted by the row count of the buckets before
-them.  Bucket bounds are approximate quantiles computed once and fixed as
-literals, so the bucket of a row is a pure function of the row: a
-recomputed partition (after a lost executor, or in a second branch of the
-same plan) gets exactly the same numbers.  The
-result equals a global ``row_number`` over the same total ordering, at any
-partition count.  The bounds and the per-bucket row counts (one number per
-bucket) are the only values brought to the driver.
+rows are range-partitioned on the whole order, sorted, and written with their
+partition and place; a row's position is its place plus the rows of the
+partitions before it.  The range covers all order columns, so the rows of one
+leading value can lie in several tasks, and only one count per partition is
+gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rank accuracy of the bucket bounds; only balance depends on it.
-_QUANTILE_ACCURACY = 10_000
-# Inputs up to this many rows are numbered in a single task.
-SINGLE_TASK_ROWS = 1_000_000
+from dimloom.session import stored
 
+# monotonically_increasing_id keeps the partition above this many bits for the place in it.
+_PLACE_BITS = 33
 
-def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
-
-def _bucket_expr(lead: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``lead`` as a balanced CASE tree.
-
-    Bucket i holds values in (bounds[i-1], bounds[i]]; the last is open.
-    The tree has depth log2(buckets), so each row costs a few comparisons.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(lead <= F.lit(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    if not bounds:
-        return F.lit(0)
-    return F.when(lead.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
-
-
-def bucket_bounds(df: DataFrame, lead: str, buckets: int) -> tuple[list, int]:
-    """Approximate ``buckets``-quantiles of ``lead`` and the row count, in one aggregate."""
-    fracs = [i / buckets for i in range(1, buckets)] if buckets > 1 else [0.5]
-    row = df.select(F.percentile_approx(F.col(lead), fracs, _QUANTILE_ACCURACY).alias("b"),
-                    F.count(F.lit(1)).alias("n")).first()
-    values = row["b"] if row["b"] is not None and buckets > 1 else []
-    return sorted(set(values)), int(row["n"])
-
-
-def bucket_offsets(with_bucket: DataFrame, n_buckets: int) -> list[int]:
-    """Rows before each bucket, from one grouped count (one row per bucket)."""
-    counts = {r["_bucket"]: r["_n"] for r in
-              with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()}
-    offsets, total = [], 0
-    for b in range(n_buckets):
-        offsets.append(total)
-        total += counts.get(b, 0)
-    return offsets
-
-
-def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos",
-                 buckets: int | None = None,
-                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos") -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in a global order.
 
-    ``order_by`` are column names, the first numeric or date, and together a
-    total order (end with a unique column) so the numbering is repeatable.
-    One aggregate gives the bucket bounds and the row count; inputs of at
-    most ``single_task_rows`` rows are then numbered by one window in one
-    task (a proven bound), larger ones get a second aggregate for the rows
-    before each bucket and are numbered one window per bucket.  With
-    ``buckets=1`` (for inputs of proven small size) no aggregate runs.
+    ``order_by`` names columns that together are a total order (end with a
+    unique column), so the numbering is repeatable.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_cols(order_by)
-    if n > 1:
-        bounds, total = bucket_bounds(df, order_by[0], n)
-        if total <= single_task_rows:
-            n = 1
-    if n <= 1:
-        w = Window.orderBy(*cols)
-        return df.withColumn(pos_col, (F.row_number().over(w) - 1).cast("long"))
-    with_bucket = df.withColumn("_bucket", _bucket_expr(F.col(order_by[0]), bounds))
-    offsets = bucket_offsets(with_bucket, len(bounds) + 1)
-    w = Window.partitionBy("_bucket").orderBy(*cols)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    return (with_bucket
-            .withColumn(pos_col, offset + F.row_number().over(w) - 1)
-            .drop("_bucket"))
+    placed = stored(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+                    .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_place", _PLACE_BITS).alias("_part")
+    counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                           .alias("_before"))
+    return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .withColumn(pos_col, F.col("_before") + F.col("_place")
+                        - F.shiftleft("_part", _PLACE_BITS))
+            .select(*df.columns, pos_col))
 
 
 def dense_keys(df: DataFrame, order_by: Sequence[str], sk_col: str,
-               start_after: int = 0, buckets: int | None = None,
-               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+               start_after: int = 0) -> DataFrame:
     """Number rows 1, 2, ... after ``start_after`` in ``order_by`` order."""
-    out = row_position(df, order_by, "_pos", buckets, single_task_rows)
-    return out.withColumn(sk_col, (F.lit(int(start_after)) + F.col("_pos") + 1).cast("long")).drop("_pos")
+    return row_position(df, order_by, "_pos").withColumn(
+        sk_col, (F.lit(int(start_after)) + F.col("_pos") + 1).cast("long")).drop("_pos")
 
 
 def max_key(df: DataFrame | None, sk_col: str) -> int:
@@ -131,3 +72,25 @@ def surrogate_keys(keys: DataFrame, key_cols: Sequence[str], sk_col: str = "sk",
     fresh = dense_keys(new, key_cols, sk_col, start_after=max_key(old, sk_col))
     return (old.withColumn("is_new", F.lit(False))
             .unionByName(fresh.withColumn("is_new", F.lit(True))))
+
+
+def fill_keys(rows: DataFrame, natural: Sequence[str], sk_col: str, start_after: int) -> DataFrame:
+    """Number the rows without a key above ``start_after``; the others keep theirs."""
+    rows = stored(rows, "keyed-rows")
+    fresh = dense_keys(rows.filter(F.col(sk_col).isNull()).drop(sk_col), natural, sk_col, start_after)
+    return rows.filter(F.col(sk_col).isNotNull()).unionByName(fresh)
+
+
+def lasting_keys(rows: DataFrame, natural: Sequence[str], sk_col: str,
+                 previous: DataFrame | None = None, start_after: int | None = None) -> DataFrame:
+    """Add ``sk_col``, unique per natural key and unchanged by reloads.
+
+    A row whose natural key is in ``previous`` takes its key from there; the
+    others are numbered above the greatest key issued so far, which is
+    ``start_after`` where ``previous`` is only a part of the table.
+    """
+    if previous is None:
+        return dense_keys(rows, natural, sk_col, start_after or 0)
+    issued = max_key(previous, sk_col) if start_after is None else start_after
+    return fill_keys(rows.join(previous.select(*natural, sk_col), list(natural), "left"),
+                     natural, sk_col, issued)

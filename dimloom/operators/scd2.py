@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from dimloom.operators.calendar import CALENDAR_START, OPEN_END
 from dimloom.operators.keys import dense_keys, max_key
-from dimloom.operators.sizing import has_at_most
 
 # Customer attributes whose changes open a new version.
 CUSTOMER_TRACKED = ("msisdn", "region", "customer_type")
-# New versions of one merge numbered in a single task below this count.
-DAILY_NEW_VERSIONS = 1_000_000
 
 
 def _same(tracked: Sequence[str], left: str, right: str) -> Column:
@@ -173,8 +170,6 @@ def merge_day(dim: DataFrame, snapshot: DataFrame, load_day: dt.date, key: str,
         F.when(F.col("_action") == "insert", F.lit(history_start)).otherwise(day).alias("effective_from"),
         F.lit(open_end).alias("effective_to"), F.lit(True).alias("is_current"))
     base = max_key(dim, sk_col) if start_after is None else start_after
-    small = has_at_most(opened, DAILY_NEW_VERSIONS)
-    opened = dense_keys(opened, [key, "effective_from"], sk_col, start_after=base,
-                        buckets=1 if small else None).select(*cols)
+    opened = dense_keys(opened, [key, "effective_from"], sk_col, start_after=base).select(*cols)
     return (history.unionByName(kept).unionByName(replaced)
             .unionByName(closed).unionByName(opened))

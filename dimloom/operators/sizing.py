@@ -9,24 +9,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-# Results of earlier checks, by the plan's semantic hash and bound.
-_CHECKED: dict[tuple[int, int], bool] = {}
-_CHECKED_LIMIT = 256
-
-
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.  A plan already checked in this process (same
-    semantic hash) is not scanned again.
+    the answer is no.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

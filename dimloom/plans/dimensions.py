@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.dates import date_key
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, OPEN_END, in_calendar
-from dimloom.operators.keys import dense_keys, max_key
+from dimloom.operators.keys import dense_keys, lasting_keys
 from dimloom.operators.scd2 import CUSTOMER_TRACKED, number_versions, versions_from_history
-from dimloom.operators.sizing import broadcast_if_small, has_at_most
+from dimloom.operators.sizing import broadcast_if_small
 from dimloom.plans.cleanse import clean_customer_rows
 from dimloom.sources.feeds import Feeds
+from dimloom.sources.store import replace_table
 
 # Catalogue tables stay far below this; beyond it the join shuffles.
 CATALOGUE_ROWS = 10_000
@@ -21,16 +22,14 @@ CATALOGUE_ROWS = 10_000
 
 def dim_product(tariff_plan: DataFrame) -> DataFrame:
     """Plans numbered 1, 2, ... in ``product_id`` order; a rerun gives the same keys."""
-    keyed = dense_keys(tariff_plan, ["product_id"], "product_sk",
-                       buckets=1 if has_at_most(tariff_plan, CATALOGUE_ROWS) else None)
+    keyed = dense_keys(tariff_plan, ["product_id"], "product_sk")
     return keyed.select("product_sk", "product_id", "product_code", "product_name",
                         "product_type", "monthly_fee")
 
 
 def dim_service(network_service: DataFrame) -> DataFrame:
     """Services numbered 1, 2, ... in ``service_id`` order."""
-    keyed = dense_keys(network_service, ["service_id"], "service_sk",
-                       buckets=1 if has_at_most(network_service, CATALOGUE_ROWS) else None)
+    keyed = dense_keys(network_service, ["service_id"], "service_sk")
     return keyed.select("service_sk", "service_id", "service_name", "unit_of_measure", "unit_price")
 
 
@@ -73,14 +72,8 @@ def keep_customer_keys(versions: DataFrame, previous: DataFrame | None) -> DataF
     key; other versions are numbered above the previous maximum.
     """
     cols = ["cust_sk", "customer_id", *CUSTOMER_TRACKED, "effective_from", "effective_to", "is_current"]
-    if previous is None:
-        return dense_keys(versions, ["customer_id", "effective_from"], "cust_sk").select(*cols)
-    old = previous.select("customer_id", "effective_from", "cust_sk")
-    j = versions.join(old, ["customer_id", "effective_from"], "left")
-    kept = j.filter(F.col("cust_sk").isNotNull())
-    fresh = dense_keys(j.filter(F.col("cust_sk").isNull()).drop("cust_sk"),
-                       ["customer_id", "effective_from"], "cust_sk", start_after=max_key(old, "cust_sk"))
-    return kept.select(*cols).unionByName(fresh.select(*cols))
+    return lasting_keys(versions, ["customer_id", "effective_from"], "cust_sk",
+                        previous).select(*cols)
 
 
 def bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataFrame,
@@ -105,30 +98,12 @@ def bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataF
                            date_key(F.col("end_date"))).alias("end_date_sk")))
 
 
-# cust_prod_sk keeps the assignment id above the version's start day offset.
-_VERSION_DAY_BITS = 12
-
-
-def bridge_key(cust_prod_id: F.Column, effective_from: F.Column,
-               history_start: dt.date = CALENDAR_START) -> F.Column:
-    """cust_prod_sk from the assignment id and the version's start day.
-
-    Unique because (cust_prod_id, effective_from) is the bridge's key, and
-    stable across reloads; fails if either part overflows its bits.
-    """
-    day = F.datediff(effective_from, F.lit(history_start)).cast("long")
-    ok = ((day >= 0) & (day < (1 << _VERSION_DAY_BITS)) & (cust_prod_id >= 0)
-          & (cust_prod_id < (1 << (63 - _VERSION_DAY_BITS))))
-    packed = F.shiftleft(cust_prod_id, _VERSION_DAY_BITS) + day
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("cust_prod_sk parts out of range")))
-
-
 def keyed_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod: DataFrame,
-                      cal_start: dt.date = CALENDAR_START,
-                      cal_end: dt.date = CALENDAR_END) -> DataFrame:
+                      cal_start: dt.date = CALENDAR_START, cal_end: dt.date = CALENDAR_END,
+                      previous: DataFrame | None = None) -> DataFrame:
+    """Bridge rows with ``cust_prod_sk``; rows of a ``previous`` bridge keep their keys."""
     rows = bridge_rows(assignments, dim_customer, dim_prod, cal_start, cal_end)
-    return rows.withColumn("cust_prod_sk", bridge_key(F.col("cust_prod_id"), F.col("effective_from"),
-                                                      cal_start))
+    return lasting_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk", previous)
 
 
 def dim_customer_product(assignments: DataFrame, dim_customer: DataFrame,
@@ -140,15 +115,15 @@ def dim_customer_product(assignments: DataFrame, dim_customer: DataFrame,
 
 
 def run_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_product(Feeds(spark, source_dir).tariff_plan)
+    return replace_table(dim_product(Feeds(spark, source_dir).tariff_plan), "dim_product")
 
 
 def run_dim_service(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_service(Feeds(spark, source_dir).network_service)
+    return replace_table(dim_service(Feeds(spark, source_dir).network_service), "dim_service")
 
 
 def run_dim_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_customer_scd2(Feeds(spark, source_dir).subscriber_feed)
+    return replace_table(dim_customer_scd2(Feeds(spark, source_dir).subscriber_feed), "dim_customer")
 
 
 def run_dim_customer_product(spark: SparkSession, source_dir: str) -> DataFrame:

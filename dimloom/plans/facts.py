@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import date_key
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, OPEN_END, in_calendar
+from dimloom.operators.keys import lasting_keys
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.operators.temporal import point_in_time_join
 from dimloom.plans.dimensions import CATALOGUE_ROWS
+from dimloom.sources.store import replace_table
 
-# Bit layout of usage_sk: customer version key, then service key, then the
-# day's offset from the calendar start.  Unique because each (customer,
-# service, day) row has exactly one version.
-_SERVICE_BITS = 8
-_DAY_BITS = 12
-# billing_sk keeps the invoice id above the index of the matching assignment.
-_MATCH_BITS = 16
+# Natural keys of the facts.
+USAGE_KEY = ["customer_id", "service_id", "date_sk"]
+BILLING_KEY = ["billing_id", "cust_prod_id"]
 
 
 def daily_usage(records: DataFrame, cal_start: dt.date = CALENDAR_START,
@@ -38,30 +36,27 @@ def daily_usage(records: DataFrame, cal_start: dt.date = CALENDAR_START,
             .agg(F.sum("quantity").alias("_q"), F.sum("revenue").alias("_r")))
 
 
-def usage_key(cust_sk: F.Column, service_sk: F.Column, usage_date: F.Column,
-              cal_start: dt.date = CALENDAR_START) -> F.Column:
-    """Stable usage_sk from the row's own keys; fails if a part overflows its bits."""
-    day = F.datediff(usage_date, F.lit(cal_start)).cast("long")
-    ok = (service_sk < (1 << _SERVICE_BITS)) & (day >= 0) & (day < (1 << _DAY_BITS))
-    packed = (F.shiftleft(cust_sk, _SERVICE_BITS + _DAY_BITS)
-              + F.shiftleft(service_sk.cast("long"), _DAY_BITS) + day)
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("usage_sk parts out of range")))
-
-
-def fact_usage_from_daily(daily: DataFrame, dim_customer: DataFrame, dim_serv: DataFrame,
-                          cal_start: dt.date = CALENDAR_START) -> DataFrame:
-    """Daily usage under the customer version in force that day."""
+def usage_rows(daily: DataFrame, dim_customer: DataFrame, dim_serv: DataFrame) -> DataFrame:
+    """Daily usage under the customer version in force that day, without ``usage_sk``."""
     svc = broadcast_if_small(dim_serv.select("service_id", "service_sk"), CATALOGUE_ROWS)
     versions = dim_customer.select("customer_id", "cust_sk", "effective_from", "effective_to")
     j = point_in_time_join(daily.join(svc, "service_id"), versions, "customer_id", "usage_date")
     return j.select(
-        usage_key(F.col("cust_sk"), F.col("service_sk"), F.col("usage_date"), cal_start).alias("usage_sk"),
         "customer_id", "cust_sk", "service_id", "service_sk",
         date_key(F.col("usage_date")).alias("date_sk"),
         F.col("_q").cast("decimal(12,3)").alias("total_quantity"),
         F.col("_r").cast("decimal(12,4)").alias("total_revenue"))
 
 
+def fact_usage_from_daily(daily: DataFrame, dim_customer: DataFrame, dim_serv: DataFrame,
+                          previous: DataFrame | None = None,
+                          start_after: int | None = None) -> DataFrame:
+    """The usage fact; rows of a ``previous`` fact keep their ``usage_sk``."""
+    rows = usage_rows(daily, dim_customer, dim_serv)
+    return lasting_keys(rows, USAGE_KEY, "usage_sk", previous, start_after).select(
+        "usage_sk", *rows.columns)
+
+
 def usage_in_force(daily: DataFrame, versions: DataFrame, services: DataFrame) -> DataFrame:
     """Daily usage with service name and unit and the version's region and type."""
     svc = broadcast_if_small(services.select("service_id", "service_name", "unit_of_measure"),
@@ -77,10 +72,9 @@ def usage_in_force(daily: DataFrame, versions: DataFrame, services: DataFrame) -
 
 
 def fact_usage(records: DataFrame, dim_customer: DataFrame, dim_serv: DataFrame,
-               cal_start: dt.date = CALENDAR_START, cal_end: dt.date = CALENDAR_END) -> DataFrame:
+               previous: DataFrame | None = None, start_after: int | None = None) -> DataFrame:
     """Usage fact: one row per customer, service and day of cleaned records."""
-    return fact_usage_from_daily(daily_usage(records, cal_start, cal_end), dim_customer,
-                                 dim_serv, cal_start)
+    return fact_usage_from_daily(daily_usage(records), dim_customer, dim_serv, previous, start_after)
 
 
 def billing_matches(invoices: DataFrame, bridge: DataFrame,
@@ -112,37 +106,25 @@ def billing_matches(invoices: DataFrame, bridge: DataFrame,
     return inv.join(b, cond).drop("_b_customer_id", "_b_issue_month", "_cov_from", "_cov_to")
 
 
-def billing_key(billing_id: F.Column, match_index: F.Column) -> F.Column:
-    """billing_sk from the invoice id and the 0-based index of its matching
-    assignment (by cust_prod_id); fails if either overflows its bits."""
-    ok = (billing_id >= 0) & (billing_id < (1 << (63 - _MATCH_BITS))) & (match_index < (1 << _MATCH_BITS))
-    packed = F.shiftleft(billing_id, _MATCH_BITS) + match_index
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("billing_sk parts out of range")))
-
-
-def fact_billing(invoices: DataFrame, bridge: DataFrame) -> DataFrame:
+def fact_billing(invoices: DataFrame, bridge: DataFrame, previous: DataFrame | None = None,
+                 start_after: int | None = None) -> DataFrame:
     """Invoice fact: one row per invoice and plan assignment in force at issue.
 
-    The match index is numbered within (customer, invoice); the join output
-    is already clustered by customer, so this adds a sort but no shuffle.
+    Rows of a ``previous`` fact keep their ``billing_sk``.
     """
-    m = billing_matches(invoices, bridge)
-    # An invoice has one issue month, so (customer, month, invoice) groups are
-    # the invoice's matches, and the join's partitioning already clusters them.
-    idx = F.row_number().over(
-        Window.partitionBy("customer_id", "_issue_month", "billing_id").orderBy("cust_prod_id")) - 1
-    return m.select(
-        billing_key(F.col("billing_id"), idx.cast("long")).alias("billing_sk"),
+    rows = billing_matches(invoices, bridge).select(
         "billing_id", "cust_prod_id", "cust_sk", "cust_prod_sk",
         date_key(F.col("invoice_issued_date")).alias("date_sk"),
         "total_charge", "amount_paid", "payment_status")
+    return lasting_keys(rows, BILLING_KEY, "billing_sk", previous, start_after).select(
+        "billing_sk", *rows.columns)
 
 
 def run_fact_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     from dimloom.plans.model import Warehouse
-    return Warehouse.from_dir(spark, source_dir).fact_usage
+    return replace_table(Warehouse.from_dir(spark, source_dir).fact_usage, "fact_usage", "date_sk")
 
 
 def run_fact_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     from dimloom.plans.model import Warehouse
-    return Warehouse.from_dir(spark, source_dir).fact_billing
+    return replace_table(Warehouse.from_dir(spark, source_dir).fact_billing, "fact_billing", "date_sk")

@@ -98,8 +98,8 @@ class Warehouse:
 
     @cached_property
     def bridge_in_force(self) -> DataFrame:
-        return dimensions.keyed_bridge_rows(self.clean_assignment, self.versions, self.dim_product,
-                                            self.cal_start, self.cal_end)
+        return dimensions.bridge_rows(self.clean_assignment, self.versions, self.dim_product,
+                                      self.cal_start, self.cal_end)
 
     @cached_property
     def billing_in_force(self) -> DataFrame:
@@ -109,8 +109,7 @@ class Warehouse:
 
     @cached_property
     def fact_usage(self) -> DataFrame:
-        return facts.fact_usage_from_daily(self.daily_usage, self.dim_customer, self.dim_service,
-                                           self.cal_start)
+        return facts.fact_usage_from_daily(self.daily_usage, self.dim_customer, self.dim_service)
 
     @cached_property
     def fact_billing(self) -> DataFrame:

@@ -14,6 +14,7 @@ from dimloom.operators.quality import (
     DomainRule, check_domain, check_foreign_key, check_not_null, check_unique, union_all)
 from dimloom.plans.model import Warehouse
 from dimloom.plans.reports import postpaid_without_plan, unmatched_invoices
+from dimloom.sources.store import replace_table
 
 # Required columns of each raw feed.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -229,7 +230,7 @@ def run_check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(Warehouse.from_dir(spark, source_dir))
+    return replace_table(quality_report(Warehouse.from_dir(spark, source_dir)), "quality_report")
 
 
 def run_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -326,7 +326,8 @@ def table_preview(tables: dict[str, tuple[DataFrame, list[str]]], n: int = PREVI
         w = Window.orderBy(*keys)
         parts.append(top.select(F.lit(name).alias("table_name"),
                                 F.row_number().over(w).cast("int").alias("position"),
-                                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json")))
+                                F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                                          {"ignoreNullFields": "false"}).alias("row_json")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

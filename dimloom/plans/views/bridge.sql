@@ -1,6 +1,6 @@
 -- with: clean_assignment, dim_customer, dim_product
 -- Assignments joined to every version of their customer, with plan and date keys.
-SELECT CAST(a.cust_prod_id * 4096 + (v.effective_from - DATE '2020-01-01') AS BIGINT) AS cust_prod_sk,
+SELECT row_number() OVER (ORDER BY a.cust_prod_id, v.effective_from) AS cust_prod_sk,
        a.cust_prod_id, a.customer_id, v.effective_from, v.effective_to, v.cust_sk, p.product_sk,
        a.start_date, a.end_date, a.is_current,
        CAST(strftime(a.start_date, '%Y%m%d') AS INTEGER) AS start_date_sk,

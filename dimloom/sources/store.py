@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimloom.session import scratch_path
+
 # Hidden column carrying the month of partitioned tables (yyyyMM).
 MONTH_PARTITION = "part_month"
 
@@ -197,3 +199,17 @@ class WarehouseStore:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def replace_table(df: DataFrame, name: str, month_col: str | None = None,
+                  store: WarehouseStore | None = None) -> DataFrame:
+    """Publish ``df`` as the whole of table ``name`` and return the stored rows.
+
+    Every other table of the store stays as it is; without a store a new one
+    is made in the shared folder.
+    """
+    store = store or WarehouseStore(df.sparkSession, scratch_path(df.sparkSession, name))
+    prev = store.latest() or Manifest()
+    entry = store.write_table(df, name, store.new_run_id(), month_col)
+    store.publish(Manifest(tables=prev.tables | {name: entry}, marks=prev.marks))
+    return store.read_table(entry)

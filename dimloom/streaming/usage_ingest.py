@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.operators.keys import fill_keys, max_key
 from dimloom.plans import facts
+from dimloom.session import stored
 from dimloom.sources.schemas import CDRS, FACT_USAGE
 from dimloom.sources.store import WarehouseStore
 from dimloom.streaming.common import already_applied, publish_batch, run_file_stream
 
-FACT_KEY = ["customer_id", "service_id", "date_sk"]
-
-
 def _add(a: Column, b: Column, dtype: str) -> Column:
     """Null-skipping sum of two partial sums (null only when both are null)."""
     return (F.when(a.isNull() & b.isNull(), F.lit(None))
@@ -28,16 +27,16 @@ def _add(a: Column, b: Column, dtype: str) -> Column:
 
 
 def add_to_fact(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Fact rows with the fresh partial sums added to rows of equal key."""
+    """Fact rows with the fresh partial sums added to rows of equal key; new rows have no key yet."""
     e = existing.alias("e")
     f = fresh.alias("f")
-    j = e.join(f, [e[k] == f[k] for k in FACT_KEY], "full_outer")
+    j = e.join(f, [e[k] == f[k] for k in facts.USAGE_KEY], "full_outer")
 
     def pick(c: str) -> Column:
         return F.coalesce(F.col(f"f.{c}"), F.col(f"e.{c}")).alias(c)
 
     return j.select(
-        pick("usage_sk"), *[pick(k) for k in ("customer_id", "cust_sk", "service_id", "service_sk",
+        F.col("e.usage_sk").alias("usage_sk"), *[pick(k) for k in ("customer_id", "cust_sk", "service_id", "service_sk",
                                               "date_sk")],
         _add(F.col("e.total_quantity"), F.col("f.total_quantity"), "decimal(12,3)").alias("total_quantity"),
         _add(F.col("e.total_revenue"), F.col("f.total_revenue"), "decimal(12,4)").alias("total_revenue"))
@@ -51,7 +50,9 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
         prev = store.latest()
         records = batch.select("cdr_id", "customer_id", "service_id", "usage_start", "usage_end",
                                "quantity", F.col("charge").alias("revenue"), "received_at")
-        fresh = facts.fact_usage(records, dim_customer, dim_service)
+        # Stored, as both its months and its rows are needed.
+        fresh = stored(facts.usage_rows(facts.daily_usage(records), dim_customer, dim_service),
+                       "usage-batch")
         months = sorted(str(r["m"]) for r in
                         fresh.select(F.floor(F.col("date_sk") / 100).cast("int").alias("m"))
                         .distinct().collect())
@@ -60,10 +61,12 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
             publish_batch(store, prev, {}, batch_id)
             return
         if entry is None:
-            existing = store.spark.createDataFrame([], FACT_USAGE)
+            existing, issued = store.spark.createDataFrame([], FACT_USAGE), 0
         else:
             existing = store.read_table(entry, months)
-        merged = add_to_fact(existing, fresh)
+            issued = max_key(store.read_table(entry), "usage_sk")
+        merged = fill_keys(add_to_fact(existing, fresh), facts.USAGE_KEY, "usage_sk", issued).select(
+            *existing.columns)
         written = store.write_table(merged, "fact_usage", f"b{batch_id:08d}-{store.new_run_id()}", "date_sk")
         table = written if entry is None else entry.with_months(written, months)
         publish_batch(store, prev, {"fact_usage": table}, batch_id)

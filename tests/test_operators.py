@@ -33,15 +33,14 @@ def test_dense_keys_equal_row_number_at_any_partitioning(spark):
     keys = list(dict.fromkeys(keys))
     base = spark.createDataFrame(keys, "a long, b long")
     want = sorted((a, b, i + 1) for i, (a, b) in enumerate(sorted(keys)))
-    for parts, buckets in ((1, None), (7, 3), (16, 13)):
-        got = dense_keys(base.repartition(parts), ["a", "b"], "sk", buckets=buckets,
-                         single_task_rows=0)
+    for parts in (1, 7, 16):
+        got = dense_keys(base.repartition(parts), ["a", "b"], "sk")
         assert sorted(tuple(r) for r in got.collect()) == want
 
 
-def test_dense_keys_single_bucket_and_offset(spark):
+def test_dense_keys_after_an_offset(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k long")
-    got = dense_keys(df, ["k"], "sk", start_after=10, buckets=1)
+    got = dense_keys(df, ["k"], "sk", start_after=10)
     assert sorted(tuple(r) for r in got.collect()) == [(1, 11), (2, 12), (3, 13)]
 
 
@@ -255,7 +254,7 @@ def test_overlapping_pairs_match_brute_force(spark):
     got = {tuple(r) for r in overlapping_pairs(df, "k", "id", "s", "e", chunk=7).collect()}
     assert got == _brute_overlaps(rows)
     from dimloom.operators import intervals
-    spread = intervals.overlapping_pairs(df, "k", "id", "s", "e", chunk=3, single_task_rows=0)
+    spread = intervals.overlapping_pairs(df, "k", "id", "s", "e", chunk=3)
     got = {tuple(r) for r in spread.collect()}
     assert got == _brute_overlaps(rows)
 
