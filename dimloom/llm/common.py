@@ -1,11 +1,7 @@
-"""Pieces shared by the corpus operators: stored intermediates and word splitting."""
+"""Word splitting shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from dimloom.session import scratch_path
-
 # Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space; bytes of
 # non-ASCII characters stay, so a word is a run of letters, digits and non-ASCII characters.
 _ALNUM = bytes(
@@ -13,18 +9,6 @@ _ALNUM = bytes(
     if chr(c).isupper() else 0x20 for c in range(256))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Later steps read the files instead of recomputing the plan, so a lost
-    executor costs one reread, and joins see plain scans whose skewed
-    partitions adaptive execution can split.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def alnum_words(raw: bytes) -> list[bytes]:
     """Lower-cased words of letters, digits and non-ASCII characters."""
     return raw.translate(_ALNUM).split()
