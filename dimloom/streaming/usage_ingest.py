@@ -18,7 +18,7 @@ from dimloom.plans import facts
 from dimloom.session import stored
 from dimloom.sources.schemas import CDRS, FACT_USAGE
 from dimloom.sources.store import WarehouseStore
-from dimloom.streaming.common import already_applied, publish_batch, run_file_stream
+from dimloom.streaming.common import BATCH_MARK, already_applied, publish_batch, run_file_stream
 
 def _add(a: Column, b: Column, dtype: str) -> Column:
     """Null-skipping sum of two partial sums (null only when both are null)."""
@@ -77,16 +77,16 @@ def stream_usage_ingest(store: WarehouseStore, landing_dir: str, checkpoint_dir:
                         dim_customer: DataFrame, dim_service: DataFrame) -> DataFrame:
     """Drain the usage records in ``landing_dir`` into the fact; returns the fact.
 
-    The dimensions are written once, before the stream starts, so each
-    micro-batch joins small stored tables instead of recomputing them.
+    The dimensions are written on every start, before the stream runs, so
+    micro-batches join stored tables and a restart sees customers added since.
     """
     spark = store.spark
     run = store.new_run_id()
-    dims = store.latest()
-    if dims is None or "dim_customer" not in dims.tables:
-        dims = publish_batch(store, dims, {
-            "dim_customer": store.write_table(dim_customer, "dim_customer", run),
-            "dim_service": store.write_table(dim_service, "dim_service", run)}, -1)
+    prev = store.latest()
+    applied = int(prev.marks.get(BATCH_MARK, -1)) if prev else -1
+    dims = publish_batch(store, prev, {
+        "dim_customer": store.write_table(dim_customer, "dim_customer", run),
+        "dim_service": store.write_table(dim_service, "dim_service", run)}, applied)
     dim_customer = store.read_table(dims.tables["dim_customer"])
     dim_service = store.read_table(dims.tables["dim_service"])
     run_file_stream(spark, landing_dir, CDRS, checkpoint_dir,

@@ -50,6 +50,18 @@ def test_month_filter_reaches_the_scan(spark, sf_small):
     assert "GreaterThanOrEqual(usage_start" in plan
 
 
+def test_usage_refresh_equals_the_full_fact_and_keeps_keys(spark, sf_small):
+    w = Warehouse.from_dir(spark, sf_small)
+    before = incremental.cleanse_cdr(incremental.delivered_by(
+        w.feeds.cdrs, "received_at", incremental.USAGE_REFRESH_MARK))
+    old = facts.fact_usage(before, w.dim_customer, w.dim_service)
+    got, full = incremental.run_incremental_fact_usage(spark, sf_small), w.fact_usage
+    assert got.drop("usage_sk").exceptAll(full.drop("usage_sk")).isEmpty()
+    assert got.count() == full.count() == got.select("usage_sk").distinct().count()
+    keys = [*facts.USAGE_KEY, "usage_sk"]
+    assert old.select(keys).exceptAll(got.select(keys)).isEmpty()
+
+
 def test_a_plain_refresh_keeps_keys_and_the_applied_day(spark, sf_small):
     feeds, store = Feeds(spark, sf_small), WarehouseStore(spark, scratch_path(spark, "refresh"))
     marks = {warehouse.APPLIED_DAY: "2025-09-09"}

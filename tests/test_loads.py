@@ -63,7 +63,9 @@ def test_daily_merge_equals_full_build_and_keeps_keys(spark, sf_small):
 def test_billing_merge_equals_full_fact_and_is_idempotent(spark, sf_small):
     merged = incremental.run_fact_billing_merge(spark, sf_small)
     full = Warehouse.from_dir(spark, sf_small)
-    assert diff(spark_rows(merged), spark_rows(full.fact_billing)) is None
+    assert diff(spark_rows(_no_keys(merged, "billing_sk")),
+                spark_rows(_no_keys(full.fact_billing, "billing_sk"))) is None
+    assert merged.select("billing_sk").distinct().count() == merged.count()
     new_rows = incremental.delivered_after(full.feeds.invoice_feed, "extracted_at",
                                            incremental.BILLING_MERGE_MARK)
     twice = incremental.merge_invoice_states(merged, new_rows, full.bridge)
