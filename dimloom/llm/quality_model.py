@@ -17,7 +17,7 @@ from dimloom.sources.feeds import feed_path
 FEATURES = 1 << 18
 TRAIN_DOCS = 8000
 MIN_DOCS = 4
-MIN_DEVIATIONS = 4.0
+MIN_DEVIATIONS = 6.0
 STEPS = 60
 KEEP_PROBABILITY = 0.5
 KNOWN_WORDS = 500_000
