@@ -1,32 +1,11 @@
-"""Numeric expressions: durations, modular buckets and exact decimals."""
+"""Numeric expressions: modular buckets."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from start to end, rounded down; negative when end is earlier."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
-
-
 def non_negative_mod(c: Column, n: int) -> Column:
     """``c`` modulo ``n`` in ``0 .. n-1`` even for negative ``c``."""
     return F.pmod(c, F.lit(n))
-
-
-def exact_product(*factors: Column, scale: int, precision: int = 38) -> Column:
-    """Exact decimal product, rounded half away from zero to ``scale``."""
-    out = factors[0]
-    for f in factors[1:]:
-        out = out * f
-    return F.round(out, scale).cast(f"decimal({precision},{scale})")
-
-
-def dec_lit(value: str) -> Column:
-    """A decimal literal; Python floats would turn exact sums into doubles."""
-    return F.lit(Decimal(value))

@@ -30,9 +30,3 @@ def open_interval_join(facts: DataFrame, intervals: DataFrame, key: str, date_co
     cond = ((facts[key] == iv["_iv_key"]) & (iv[start_col] <= facts[date_col])
             & (iv[end_col].isNull() | (facts[date_col] <= iv[end_col])))
     return facts.join(iv, cond, how).drop("_iv_key")
-
-
-def covers(date_col: str, start_col: str, end_col: str):
-    """Predicate: the closed interval (open end allowed) contains the date."""
-    return ((F.col(start_col) <= F.col(date_col))
-            & (F.col(end_col).isNull() | (F.col(date_col) <= F.col(end_col))))

@@ -42,9 +42,5 @@ def stage_sources(spark: SparkSession, source_dir: str, staging_root: str,
     return spark.createDataFrame(counts, "table_name string, source_system string, n_rows bigint")
 
 
-def read_staged(spark: SparkSession, staging_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{staging_root.rstrip('/')}/{name}")
-
-
 def run_stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_sources(spark, source_dir, scratch_path(spark, "staging"), STAGE_LOAD_TS)
