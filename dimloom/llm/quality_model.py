@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from math import exp, log
 from zlib import crc32
 
@@ -14,10 +16,9 @@ from dimloom.llm.weak_labels import fit_vote_columns
 from dimloom.session import stored
 from dimloom.sources.feeds import feed_path
 
-FEATURES = 1 << 18
-TRAIN_DOCS = 8000
-MIN_DOCS = 4
-MIN_DEVIATIONS = 6.0
+TRAIN_DOCS = 12_000
+MIN_DOCS = 2
+MIN_LOG_RATIO = 1.5
 STEPS = 60
 KEEP_PROBABILITY = 0.5
 KNOWN_WORDS = 500_000
@@ -49,11 +50,11 @@ def text_votes(text: bytes, words: list[bytes]) -> list[bool | None]:
 
 def word_features(word: bytes) -> tuple[int, int, int]:
     """Hashed features of a word: itself, its first four and its first six bytes."""
-    return (crc32(word) % FEATURES, crc32(word[:4], 4) % FEATURES, crc32(word[:6], 6) % FEATURES)
+    return crc32(word), crc32(word[:4], 4), crc32(word[:6], 6)
 
 
 def vote_features(votes: list[bool | None]) -> list[int]:
-    return [crc32(f"{name} {vote}".encode(), 1) % FEATURES
+    return [crc32(f"{name} {vote}".encode(), 1)
             for name, vote in zip(LABELLERS, votes) if vote is not None]
 
 
@@ -69,95 +70,107 @@ def _features(texts: pa.Array) -> pa.Array:
         raw = text.as_py() or b""
         words = raw.split()
         numbers = [f for w in set(raw.lower().split()) for f in word_features(w)]
-        found.append(np.array(numbers + vote_features(text_votes(raw, words)), "<i4").tobytes())
+        found.append(np.array(numbers + vote_features(text_votes(raw, words)), "<u4").tobytes())
     return pa.array(found, pa.binary())
 
 
+def _log_odds(share: float) -> float:
+    share = min(0.99, max(0.01, share))
+    return log(share / (1 - share))
+
+
 @dataclass
-class LinearScorer:
-    """Logistic regression over hashed features."""
+class DefectScorer:
+    """Logistic regression over hashed features: log odds that a text has one kind of defect."""
 
-    weights: np.ndarray
+    weights: dict[int, float]
     bias: float
 
     @staticmethod
-    def fit(rows: list[np.ndarray], answers: np.ndarray, prior: float) -> LinearScorer:
-        """Fit to feature numbers and probabilities of being good.
-
-        Only features of at least ``MIN_DOCS`` texts whose share among good and
-        bad texts differs by over ``MIN_DEVIATIONS`` standard deviations count,
-        so the many words of a long text do not drown a few telling ones.  The
-        sample may hold more bad texts than the corpus; ``prior``, the corpus'
-        share of good ones, corrects the bias.
+    def fit(rows: list[np.ndarray], defect: np.ndarray, prior: float) -> DefectScorer:
+        """Fit to feature numbers and probabilities of having the defect.
+
+        Only features of at least ``MIN_DOCS`` defective texts count whose
+        smoothed log ratio of words per defective and per other text is over
+        ``MIN_LOG_RATIO``, so the many words of a long text do not drown a few
+        telling ones, and a rare language's signs count like those of a common
+        one.  The sample may hold more defective texts than the corpus;
+        ``prior``, their share in the corpus, corrects the bias.
         """
-        good = answers >= 0.5
-        held = [np.unique(r) for r in rows]
-        in_good, in_bad = (np.bincount(np.concatenate([np.zeros(0, int), *(
-            h for h, g in zip(held, good) if g == side)]), minlength=FEATURES)
-            for side in (True, False))
-        n_good, n_bad = good.sum() + 1, (~good).sum() + 1
-        counts = in_good + in_bad
-        share = (counts + 1) / (len(rows) + 2)
-        deviations = np.abs(in_good / n_good - in_bad / n_bad) / np.sqrt(
-            share * (1 - share) * (1 / n_good + 1 / n_bad))
-        telling = (counts >= MIN_DOCS) & (deviations > MIN_DEVIATIONS)
-        rows = [r[telling[r]] for r in rows]
-        features = np.concatenate(rows)
+        numbers, features = np.unique(np.concatenate(rows), return_inverse=True)
         of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        share = float(np.clip(answers.mean(), 0.01, 0.99))
-        weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
-        bias = start = log(share / (1 - share))
+        bad = defect > 0.5
+        within = bad[of]
+        in_bad, in_rest = (np.bincount(features[within == side], minlength=len(numbers))
+                           for side in (True, False))
+        holders = np.bincount(np.unique(features[within] * len(rows) + of[within]) // len(rows),
+                              minlength=len(numbers))
+        ratio = np.log((in_bad + 0.5) / (bad.sum() + 1)) - np.log(
+            (in_rest + 0.5) / ((~bad).sum() + 1))
+        telling = (holders >= MIN_DOCS) & (ratio > MIN_LOG_RATIO)
+        of, features = of[telling[features]], features[telling[features]]
+        numbers, features = numbers[telling], (np.cumsum(telling) - 1)[features]
+        weights, squares = np.zeros(len(numbers)), np.full(len(numbers), 1e-8)
+        start = _log_odds(float(defect.mean()))
         for _ in range(STEPS):
-            odds = np.bincount(of, weights[features], len(rows)) + bias
-            error = 1 / (1 + np.exp(-np.clip(odds, -50, 50))) - answers
-            slope = np.bincount(features, error[of], FEATURES) + 0.5 * weights
+            odds = np.bincount(of, weights[features], len(rows)) + start
+            error = 1 / (1 + np.exp(-np.clip(odds, -50, 50))) - defect
+            slope = np.bincount(features, error[of], len(numbers)) + 0.5 * weights
             squares += slope * slope
             weights -= 0.3 * slope / np.sqrt(squares)
-        return LinearScorer(weights.astype(np.float32), bias - start + log(prior / (1 - prior)))
+        return DefectScorer(dict(zip(numbers.tolist(), weights.tolist())), _log_odds(prior))
 
 
 class _WordWeights(dict):
-    """Summed weight of every word seen so far."""
+    """Summed weights of every word seen so far, one per scorer; None for words without any."""
+
+    def __init__(self, scorers: list[DefectScorer]):
+        self.weights = {f: [s.weights.get(f, 0.0) for s in scorers]
+                        for f in set().union(*(s.weights for s in scorers))}
 
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.tolist()
+    def total(self, features: Iterable[int]) -> list[float] | None:
+        found = [self.weights[f] for f in features if f in self.weights]
+        return [sum(w) for w in zip(*found)] or None
 
-    def __missing__(self, word: bytes) -> float:
-        a, b, c = word_features(word)
-        value = self.weights[a] + self.weights[b] + self.weights[c]
+    def __missing__(self, word: bytes) -> list[float] | None:
+        value = self.total(word_features(word))
         if len(self) < KNOWN_WORDS:
             self[word] = value
         return value
 
 
-def scorer_column(scorer: LinearScorer):
-    """A column function from text in bytes to its probability of being good."""
+def scorer_column(scorers: list[DefectScorer]):
+    """A column function from text in bytes to its probability of having no defect."""
     tables: list[_WordWeights] = []
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         if not tables:
-            tables.append(_WordWeights(scorer.weights))
+            tables.append(_WordWeights(scorers))
         weight, found = tables[0], []
         for text in texts:
             raw = text.as_py() or b""
             words = raw.split()
-            odds = scorer.bias + sum([weight[w] for w in set(raw.lower().split())]) + sum(
-                weight.weights[f] for f in vote_features(text_votes(raw, words)))
-            found.append(1 / (1 + exp(-max(-50.0, min(50.0, odds)))) if words else 0.0)
+            told = [w for w in map(weight.__getitem__, set(raw.lower().split())) if w]
+            told.append(weight.total(vote_features(text_votes(raw, words))) or [0.0] * len(scorers))
+            clean = 1.0 if words else 0.0
+            for scorer, weights in zip(scorers, zip(*told)):
+                clean /= 1 + exp(max(-50.0, min(50.0, scorer.bias + sum(weights))))
+            found.append(clean)
         return pa.array(found, pa.float64())
     return score
 
 
-def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
-               text_col: str = "text", train_docs: int = TRAIN_DOCS) -> LinearScorer | None:
-    """Train the classifier on all documents' votes and a bounded sample of texts.
+def fit_scorers(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
+                text_col: str = "text", train_docs: int = TRAIN_DOCS) -> list[DefectScorer]:
+    """Train one scorer for low quality and, where labels are given, one for toxic texts.
 
     The labellers' accuracies come from the votes on all documents.  Where
-    ``labels`` (``id_col``, ``quality``, ``toxic``) holds a document, there is
-    one more vote: good if it is of quality and not toxic.  The scorer then learns the posteriors of at
-    most ``train_docs`` documents, labelled ones first and half of them
-    more likely bad than good where there are as many.  None without documents.
+    ``labels`` (``id_col``, ``quality``, ``toxic``) holds a document, its
+    quality is one more vote.  The scorers then learn from at most
+    ``train_docs`` documents, labelled ones if there are any: a third each
+    of low quality, toxic and neither, where there are as many.  There are no
+    scorers without documents.
     """
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
@@ -165,41 +178,54 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "
     names = [f"v{i}" for i in range(len(LABELLERS))]
     rows = rows.select("id", "hash", *[F.get("votes", F.lit(i)).alias(n)
                                        for i, n in enumerate(names)])
-    if labels is not None:
+    if labels is None:
+        rows = rows.withColumn("toxic", F.lit(None).cast("boolean"))
+    else:
         known = labels.groupBy(F.col(id_col).alias("id")).agg(
-            F.min((F.col("quality") > F.lit(0)) & (F.col("toxic") == F.lit(0))).alias("label"))
+            F.min(F.col("quality") > F.lit(0)).alias("label"),
+            F.max(F.col("toxic") > F.lit(0)).alias("toxic"))
         rows = rows.join(known, "id", "left")
         names.append("label")
     rows = stored(rows, "label-votes")
     model = fit_vote_columns(rows, names)
-    judged = rows.withColumn("good", model.probability([F.col(n) for n in names]))
-    if labels is not None and not judged.filter(F.col("label").isNotNull()).isEmpty():
-        judged = judged.filter(F.col("label").isNotNull())
-    order = F.xxhash64("hash", "id")
-    sample = judged.filter(F.col("good") < F.lit(0.5)).orderBy(order).limit(train_docs // 2).union(
-        judged.filter(F.col("good") >= F.lit(0.5)).orderBy(order).limit(train_docs // 2))
+    judged = rows.withColumn("low", F.lit(1.0) - model.probability([F.col(n) for n in names]))
+    toxic_share = None
+    if labels is not None:
+        toxic_share = rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+        labelled = judged.filter(F.col("label").isNotNull() | F.col("toxic").isNotNull())
+        judged = judged if labelled.isEmpty() else labelled
+    toxic, low = F.coalesce("toxic", F.lit(False)), F.col("low") > F.lit(0.5)
+    sample = reduce(DataFrame.union, [
+        judged.filter(part).orderBy(F.xxhash64("hash", "id")).limit(train_docs // 3)
+        for part in (toxic, low & ~toxic, ~low & ~toxic)])
     chosen = docs.select(raw.alias("_raw"), F.col(id_col).alias("_id"),
                          F.xxhash64(text_col).alias("_hash")).join(
-        F.broadcast(sample.select("id", "hash", "good").dropDuplicates(["id", "hash"])),
+        F.broadcast(sample.select("id", "hash", "low", "toxic").dropDuplicates(["id", "hash"])),
         F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
-    examples = chosen.select(F.arrow_udf(_features, "binary")("_raw"), "good").collect()
+    examples = chosen.select(F.arrow_udf(_features, "binary")("_raw"), "low", "toxic").collect()
     if not examples:
-        return None
-    return LinearScorer.fit([np.frombuffer(e[0], "<i4") for e in examples],
-                            np.array([e[1] for e in examples]), model.prior)
+        return []
+    features = [np.frombuffer(e[0], "<u4") for e in examples]
+    scorers = [DefectScorer.fit(features, np.array([e[1] for e in examples]), 1 - model.prior)]
+    if toxic_share is not None:
+        known = [(f, float(e[2])) for f, e in zip(features, examples) if e[2] is not None]
+        if known:
+            scorers.append(DefectScorer.fit(
+                [f for f, _ in known], np.array([t for _, t in known]), toxic_share))
+    return scorers
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
                   text_col: str = "text", probability: str = "quality") -> DataFrame:
-    """Add every document's probability of being good training text.
+    """Add every document's probability of being neither low in quality nor toxic.
 
     Null texts and texts without words score 0; null ids and repeated rows
     are scored like any other; all rows and columns are kept.
     """
-    scorer = fit_scorer(docs, labels, id_col, text_col)
-    if scorer is None:
+    scorers = fit_scorers(docs, labels, id_col, text_col)
+    if not scorers:
         return docs.withColumn(probability, F.lit(0.0))
-    return docs.withColumn(probability, scorer_column(scorer)(
+    return docs.withColumn(probability, scorer_column(scorers)(
         F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
 
 

@@ -380,6 +380,18 @@ def test_classifier_keeps_clean_held_out_documents(spark):
     assert kept[1, 0] >= 0.97 and kept[0, 0] <= 0.2
 
 
+def test_classifier_rejects_toxic_documents_of_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    seen = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == F.lit(0)
+    held_out = quality_model.score_quality(docs, labels.filter(seen), probability="score").join(
+        labels.filter(~seen), "doc_id")
+    kept = {(r.lang, r.toxic): r.kept for r in held_out.filter("quality = 1").groupBy("lang", "toxic").agg(
+        F.avg((F.col("score") >= 0.5).cast("int")).alias("kept")).collect()}
+    assert len(kept) == 8
+    assert all(share <= 0.1 if toxic else share >= 0.97 for (_, toxic), share in kept.items()), kept
+
+
 def test_empty_tables_and_texts(spark, docs, tokenizer_file, tmp_path):
     none = docs.limit(0)
     results = [
