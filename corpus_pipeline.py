@@ -17,6 +17,12 @@ from dimloom.session import stored
 from dimloom.sources.feeds import feed_path
 
 
+# Repeated passages of over 50 words go; a window is shorter than nearly all of them.
+REPEAT_WORDS = 51
+REPEAT_WINDOW = 200
+REPEAT_LEAD = 100
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; those without words go."""
     labels = spark.read.parquet(feed_path(source_dir, "labels"))
@@ -43,8 +49,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents without their repeated passages; a character cut in two goes whole."""
-    found = substrings.remove_repeats(docs, kept="_kept", spans="_spans")
+    """All documents without repeated passages of over 50 words; a character cut in two goes whole."""
+    found = substrings.remove_repeats(docs, kept="_kept", spans="_spans", window=REPEAT_WINDOW,
+                                      lead=REPEAT_LEAD, min_words=REPEAT_WORDS)
     rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.size("_spans") > F.lit(0), rest).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn(

@@ -1,10 +1,9 @@
 """Removal of long passages that occur more than once in a corpus.
 
-A passage counts when ``WINDOW`` consecutive bytes start at two places, in one
-document or in two.  Sorting every suffix of a corpus is not needed for that:
+A passage counts when a window of bytes, by default ``WINDOW``, starts at two
+places, in one document or in two.  Sorting every suffix of a corpus is not needed for that:
 
-1. Every window of ``WINDOW`` bytes names one of its ``LEAD``-byte strings, the
-   one with the smallest hash.  Equal windows name it at the same offset, so
+1. Every window names one of its strings of ``LEAD`` bytes, the one with the smallest hash.  Equal windows name it at the same offset, so
    only the suffixes at named places, about one in ninety, enter the index,
    each standing for the run of windows that named it.
 2. A batch of documents gets a suffix array of those places, ordered by the hash
@@ -53,11 +52,11 @@ def _tables(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Text:
-    """Hashes of any substring of up to ``SEGMENT + WINDOW`` bytes."""
+    """Hashes of any substring of a text."""
 
     def __init__(self, data: bytes | np.ndarray):
         data = np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data
-        letters, powers, self.inverse = _tables(SEGMENT + 2 * WINDOW)
+        letters, powers, self.inverse = _tables(max(SEGMENT + 2 * WINDOW, len(data) + 1))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(letters[data] * powers[:len(data)], out=self.sums[1:])
 
@@ -75,26 +74,27 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:len(values) - width + 1], ahead[width - 1:len(values)])
 
 
-def named_places(data: bytes, valid: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def named_places(data: bytes, valid: np.ndarray | None = None, window: int = WINDOW,
+                 lead: int = LEAD) -> tuple[np.ndarray, ...]:
     """Runs of windows that name one place: first window, count, lead hash, run hash.
 
     ``valid`` marks the windows to consider, by default all.
     """
     text = Text(data)
-    count = len(data) - WINDOW + 1
-    at = np.arange(len(data) - LEAD + 1)
-    leads = text.hashes(at, at + LEAD)
+    count = len(data) - window + 1
+    at = np.arange(len(data) - lead + 1)
+    leads = text.hashes(at, at + lead)
     mixed = (leads ^ (leads >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     # The upper half orders by hash, the lower half settles ties by position.
     order = (mixed & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    named = (_sliding_minimum(order, WINDOW - LEAD + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    named = (_sliding_minimum(order, window - lead + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     if valid is not None:
         named[~valid[:count]] = -1
     starts = np.flatnonzero(np.diff(named, prepend=-2))
     ends = np.append(starts[1:], count)
     keep = named[starts] >= 0
     starts, ends = starts[keep], ends[keep]
-    return starts, ends - starts, leads[named[starts]], text.hashes(starts, ends + WINDOW - 1)
+    return starts, ends - starts, leads[named[starts]], text.hashes(starts, ends + window - 1)
 
 
 def stretches(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray
@@ -108,7 +108,8 @@ def stretches(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray
     return docs[first], starts[first], total
 
 
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample(batches: Iterator[pa.RecordBatch], window: int, lead: int
+            ) -> Iterator[pa.RecordBatch]:
     """Named places of every document; short ones share a segment, long ones are cut."""
     def places(parts: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(p) for _, _, p in parts])
@@ -116,8 +117,9 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = int(ends[-1])
         valid = np.ones(total, bool)
         for end in ends[:-1]:
-            valid[max(0, end - WINDOW + 1):end] = False
-        starts, windows, leads, runs = named_places(b"".join(p for _, _, p in parts), valid)
+            valid[max(0, end - window + 1):end] = False
+        starts, windows, leads, runs = named_places(b"".join(p for _, _, p in parts), valid,
+                                                   window, lead)
         of = np.searchsorted(ends, starts, side="right")
         starts = starts + (np.array([o for _, o, _ in parts]) - (ends - sizes))[of]
         # Equal runs of one document, as in a word repeated over and over, enter the index once.
@@ -144,11 +146,11 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             whole = text.as_buffer()
-            if whole is None or len(whole) < WINDOW:
+            if whole is None or len(whole) < window:
                 continue
-            for at in range(0, len(whole) - WINDOW + 1, SEGMENT):
-                part = whole[at:at + SEGMENT + WINDOW - 1]
-                if size + len(part) > SEGMENT + WINDOW:
+            for at in range(0, len(whole) - window + 1, SEGMENT):
+                part = whole[at:at + SEGMENT + window - 1]
+                if size + len(part) > SEGMENT + window:
                     yield places(waiting)
                     waiting, size = [], 0
                 waiting.append((doc, at, part))
@@ -184,7 +186,7 @@ class SuffixFamily:
         return reduce(DataFrame.union, found)
 
 
-def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _take_apart(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the single windows of the runs asked for, dealt to the lead's parts."""
     for batch in batches:
         rows = []
@@ -194,8 +196,8 @@ def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in asked:
                 start, count, parts = run["start"], run["windows"], run["parts"]
                 at = np.arange(count)
-                hashes = Text(whole[start:start + count + WINDOW - 1].to_pybytes()).hashes(
-                    at, at + WINDOW)
+                hashes = Text(whole[start:start + count + window - 1].to_pybytes()).hashes(
+                    at, at + window)
                 part = (hashes >> np.uint64(40)) % np.uint64(parts)
                 for k in np.unique(part):
                     mine = part == k
@@ -227,12 +229,13 @@ def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ["doc", "start", "windows"])
 
 
-def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
+def repeated_runs(rows: DataFrame, batches: int = BATCHES, window: int = WINDOW,
+                  lead: int = LEAD) -> DataFrame:
     """Runs of windows that start elsewhere too: ``doc``, ``start``, ``windows``.
 
     ``rows`` holds ``doc``, a key without nulls, and ``text`` in bytes.
     """
-    sampled = stored(rows.mapInArrow(_sample, PLACES), "places")
+    sampled = stored(rows.mapInArrow(lambda b: _sample(b, window, lead), PLACES), "places")
     places = sampled.filter(F.col("lead").isNotNull())
     within = sampled.filter(F.col("lead").isNull()).select("doc", "start", "windows")
     family = SuffixFamily()
@@ -252,7 +255,7 @@ def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     asked = runs.join(leads_with_variants, "lead").groupBy("one.doc").agg(F.collect_list(
         F.struct("lead", "one.start", "one.windows", parts)).alias("asked"))
     single = rows.join(asked.hint("shuffle_hash"), "doc").select("doc", "text", "asked").mapInArrow(
-        _take_apart, "lead long, part int, doc long, starts binary, hashes binary")
+        lambda b: _take_apart(b, window), "lead long, part int, doc long, starts binary, hashes binary")
     equal = single.groupBy("lead", "part").agg(F.collect_list(F.struct(
         "doc", "starts", "hashes")).alias("members")).filter(
         F.size("members") > F.lit(1)).select("members").mapInArrow(
@@ -260,35 +263,54 @@ def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     return whole.union(equal).union(within)
 
 
-def merged_spans(starts: np.ndarray, windows: np.ndarray) -> list[tuple[int, int]]:
+def merged_spans(starts: np.ndarray, windows: np.ndarray, window: int = WINDOW
+                 ) -> list[tuple[int, int]]:
     """Maximal byte ranges covered by runs of windows."""
     order = np.argsort(starts, kind="stable")
     starts = starts[order]
-    ends = np.maximum.accumulate(starts + windows[order] + WINDOW - 1)
+    ends = np.maximum.accumulate(starts + windows[order] + window - 1)
     first = np.append(True, starts[1:] > ends[:-1])
     return list(zip(starts[first].tolist(), ends[np.append(first[1:], True)].tolist()))
 
 
-def _cut(text: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
-    kept, spans = [], []
-    for raw, of_start, of_windows in zip(text, starts, windows):
-        whole, found = raw.as_py(), []
-        if of_start.is_valid and len(of_start):
-            found = merged_spans(of_start.values.to_numpy(), of_windows.values.to_numpy())
-            edges = [0, *(e for span in found for e in span), len(whole)]
-            whole = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        kept.append(whole)
-        spans.append([{"start": a, "end": b} for a, b in found])
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.binary()), pa.array(spans, kind)], ["kept", "spans"])
+def whole_words(text: bytes, start: int, end: int) -> int:
+    """Number of words of a text that lie in a byte range from their first to their last byte."""
+    count = len(text[start:end].split())
+    for edge in {start, end}:
+        around = text[max(0, edge - 1):edge + 1]
+        count -= 0 < edge < len(text) and len(around.split()) == 1 and around == around.strip()
+    return max(0, count)
+
+
+def _cutter(window: int, min_words: int):
+    """A function from texts and their runs of windows to the remaining bytes and removed ranges."""
+    def cut(text: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
+        kept, spans = [], []
+        for raw, of_start, of_windows in zip(text, starts, windows):
+            whole, found = raw.as_py(), []
+            if of_start.is_valid and len(of_start):
+                found = merged_spans(of_start.values.to_numpy(), of_windows.values.to_numpy(), window)
+                if min_words:
+                    found = [s for s in found if whole_words(whole, *s) >= min_words]
+                edges = [0, *(e for span in found for e in span), len(whole)]
+                whole = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            kept.append(whole)
+            spans.append([{"start": a, "end": b} for a, b in found])
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.StructArray.from_arrays(
+            [pa.array(kept, pa.binary()), pa.array(spans, kind)], ["kept", "spans"])
+    return cut
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   kept: str = "kept", spans: str = "spans") -> DataFrame:
+                   kept: str = "kept", spans: str = "spans", window: int = WINDOW,
+                   lead: int = LEAD, min_words: int = 0) -> DataFrame:
     """Add each text without the bytes of its repeated passages, and those passages.
 
-    All copies of a passage go, judged on the input as it is.  ``kept`` holds
+    All copies of a passage go, judged on the input as it is.  A passage is a
+    range of bytes whose windows of ``window`` bytes all occur elsewhere too;
+    it must hold ``min_words`` whole words.  ``lead``, less than ``window``,
+    is the length of the strings the index compares first.  ``kept`` holds
     the remaining UTF-8 bytes, ``spans`` the maximal removed byte ranges.
     Null texts count as empty; rows are told apart by a hash of id and text,
     so null ids and repeated rows are fine, the latter being copies of each
@@ -296,10 +318,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc = F.xxhash64(F.col(id_col), text)
-    found = repeated_runs(docs.select(doc.alias("doc"), text.cast("binary").alias("text")))
+    found = repeated_runs(docs.select(doc.alias("doc"), text.cast("binary").alias("text")),
+                          window=window, lead=lead)
     runs = found.groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows"))
-    cut = F.arrow_udf(_cut, "kept binary, spans array<struct<start: bigint, end: bigint>>")(
+    cut = F.arrow_udf(_cutter(window, min_words), "kept binary, spans array<struct<start: bigint, end: bigint>>")(
         text.cast("binary"), F.col("_starts"), F.col("_windows"))
     return docs.join(runs.hint("shuffle_hash"), doc == F.col("_doc"), "left").withColumn(
         "_cut", cut).select(*docs.columns, F.col("_cut.kept").alias(kept),

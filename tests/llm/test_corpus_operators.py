@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimloom.llm import (
     decontaminate, language, licenses, packing, quality_model, quality_rules, sharding, simhash,
     substrings, warc)
@@ -161,6 +162,21 @@ def test_repeated_passages_match_brute_force(docs):
     assert removed
 
 
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
+    rng = random.Random(8)
+
+    def prose(count: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(count))
+
+    long, short = prose(51), prose(50)
+    texts = [f"{prose(40)} {p} {prose(40)}" for p in (long, long, short, short)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert [len(found[i]) for i in (0, 1)] == [len(t) - len(long) - 2 for t in texts[:2]]
+    assert [found[i] for i in (2, 3)] == texts[2:]
+
+
 def test_named_places_agree_between_copies():
     rng = np.random.default_rng(3)
     shared = rng.integers(0, 4, 700, dtype=np.uint8).tobytes()
