@@ -1,6 +1,6 @@
 """Signatures of software and content licences, in order of priority.
 
-A line holds a label, a word without which the pattern cannot match, and the
+A line holds a label, letters without which the pattern cannot match, and the
 pattern, which runs over lower-case words joined by single blanks ("version 2 0").
 Earlier lines win where two detections cover the same words.
 """
@@ -60,7 +60,8 @@ cpl-1.0 | common | under the terms of the common public license (version |v ?)?1
 eupl-1.2 | european | licensed under the european union public licen[cs]e (version |v ?)?1 2
 eupl | european | (licensed|released) under (the )?(terms of )?(the )?european union public licen[cs]e
 artistic-2.0 | artistic | (licensed|released|distributed) under (the )?(terms of )?(the )?artistic license (version |v ?)?2( 0)?
-artistic | artistic | under the (same )?terms (as perl itself|of (either )?the artistic license)
+artistic | perl | under the (same )?terms as perl itself
+artistic | artistic | under the (same )?terms of (either )?the artistic license
 perl | perl | (this is free software )?(you can|you may) redistribute it and or modify it under the same terms as perl( 5)?( programming language system)? itself
 zlib | zlib | (licensed|released|distributed|available) under (the )?(terms of )?(the )?zlib( libpng)? license
 zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software

@@ -52,10 +52,11 @@ def without_contained(found: list[tuple[int, int, int, str, float]]) -> list[tup
 def detect(words: list[bytes]) -> list[tuple[str, int, int, float, bool]]:
     """Label, first and last word, strength and whether a fixed phrase, by position."""
     rules = signature_rules()
-    keywords = rules.keys() & set(words)
+    line = b" %b " % b" ".join(words)
+    # Also within a word: "agplv3" and "freebsd" name licences without a blank.
+    keywords = [k for k in rules if k in line]
     if not keywords:
         return []
-    line = b" %b " % b" ".join(words)
     found = [(priority, m.start(), m.end(), label, strength)
              for word in keywords for priority, label, strength, pattern in rules[word]
              for m in pattern.finditer(line)]
@@ -88,7 +89,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", n_words: str = "n_wor
                   detections: str = "detections") -> DataFrame:
     """Add the word count and all licence detections of every text.
 
-    A rule runs only on texts that hold its keyword.  Of overlapping
+    A rule runs only on texts that hold its keyword, alone or within a word.  Of overlapping
     detections the rule listed first wins, and what lies inside a kept
     detection is dropped; the fixed phrases in ``PHRASES`` are always
     reported.  Null and empty texts have no words and no detections; all

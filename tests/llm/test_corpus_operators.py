@@ -281,6 +281,43 @@ def test_every_signature_can_match_below_its_keyword():
             assert keyword in pattern.pattern or label in ("cddl", "gpl"), (label, keyword)
 
 
+def spellings(parts) -> list[str]:
+    """Texts that a parsed pattern matches: every alternative, with and without optional parts."""
+    texts = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                own = [chr(value)]
+            case "BRANCH":
+                own = [t for branch in value[1] for t in spellings(branch)]
+            case "SUBPATTERN":
+                own = spellings(value[3])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                own = ([""] if value[0] == 0 else []) + [
+                    t * max(1, value[0]) for t in spellings(value[2])]
+            case "IN":
+                own = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+            case "ANY":
+                own = ["x"]
+            case "ASSERT" | "ASSERT_NOT":
+                own = [""]
+        texts = [a + b for a in texts for b in own]
+    return texts
+
+
+def test_every_spelling_of_a_signature_is_found():
+    for keyword, rules in licenses.signature_rules().items():
+        for _, label, _, pattern in rules:
+            for text in spellings(re._parser.parse(pattern.pattern.decode("latin-1"))):
+                raw = text.encode("latin-1")
+                assert keyword in raw and licenses.detect(raw.split()), (label, text)
+    # Licence lines made up for the test.
+    for text, label, strength in (("AGPLv3", "agpl-3.0", 0.7), ("LGPLv2.1", "lgpl-2.1", 0.7),
+                                  ("MPLv2", "mpl-2.0", 0.7), ("licensed under the GPLv3", "gpl-3.0", 0.95)):
+        words = [w.encode() for w in ALNUM.findall(lower(text))]
+        assert (label, strength) in {(d[0], d[3]) for d in licenses.detect(words)}
+
+
 def test_benchmark_windows_match_brute_force(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(25)]
