@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -76,6 +77,12 @@ class WordTokens:
                 yield b"".join(map(self.known.__getitem__, of_text)) + END_ID.to_bytes(4, "little")
 
 
+@cache
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One encoder per Python worker, so that its later tasks know the words of earlier ones."""
+    return WordTokens(tokenizer_file)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
              text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Pieces of at most ``max_tokens`` token ids; only longer documents are cut.
@@ -89,7 +96,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     width = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokens(tokenizer_file)
+        encoder = word_tokens(tokenizer_file)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
