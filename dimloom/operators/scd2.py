@@ -80,6 +80,36 @@ def versions_from_history(rows: DataFrame, key: str, tracked: Sequence[str],
     return versions
 
 
+def keep_history(published: DataFrame, rebuilt: DataFrame, since: dt.date, key: str,
+                 tracked: Sequence[str], open_end: dt.date = OPEN_END) -> DataFrame:
+    """Published versions up to ``since``, rebuilt ones from that day on.
+
+    ``since`` is the last load day of the published versions, which say what
+    held before it even if the feed no longer reaches back that far.  Keys
+    that the rebuilt versions lack keep theirs whole.  A feed must hold the newest
+    row of every key it mentions; its first version may start earlier than it
+    is known from, and then only continues the published one.
+    """
+    cols = [key, *tracked, "effective_from", "effective_to"]
+    day = F.lit(since)
+    again = published.select(key).distinct().withColumn("_old", F.lit(True))
+    renewed = rebuilt.select(key).distinct().withColumn("_new", F.lit(True))
+    before = published.select(*cols).join(renewed, key, "left").filter(
+        F.col("_new").isNull() | (F.col("effective_from") < day)).select(*cols)
+    after = rebuilt.select(*cols).join(again, key, "left").filter(
+        F.col("_old").isNull() | (F.col("effective_to") >= day)).withColumn(
+        "effective_from", F.when(F.col("_old").isNull(), F.col("effective_from")).otherwise(
+            F.greatest("effective_from", day))).select(*cols)
+    order = Window.partitionBy(key).orderBy("effective_from")
+    state = F.struct(*tracked)
+    starts = before.unionByName(after).withColumn("_last", F.lag(state).over(order)).filter(
+        F.col("_last").isNull() | ~F.col("_last").eqNullSafe(state))
+    following = F.lead("effective_from").over(order)
+    return starts.select(key, *tracked, "effective_from",
+                         F.coalesce(F.date_sub(following, 1), F.lit(open_end)).alias("effective_to"),
+                         following.isNull().alias("is_current"))
+
+
 def number_versions(versions: DataFrame, key: str, sk_col: str, start_after: int = 0) -> DataFrame:
     """Dense version keys in (key, effective_from) order."""
     out = dense_keys(versions, [key, "effective_from"], sk_col, start_after)

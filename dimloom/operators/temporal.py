@@ -21,12 +21,32 @@ def point_in_time_join(facts: DataFrame, dim: DataFrame, key: str, date_col: str
     return facts.join(d, cond, how).drop("_dim_key")
 
 
+def sliced_interval_join(facts: DataFrame, intervals: DataFrame, key: str, date_col: str,
+                         start_col: str, end_col: str, how: str = "inner") -> DataFrame:
+    """Attach every interval with equal key and ``start <= date <= end``, an open (null) end included.
+
+    Both sides meet by key and month: an interval is copied into the months
+    it shares with the facts, and a date lies in one month only, so no match
+    occurs twice.  The facts of one key are so spread over its months instead
+    of being tested in one task against all its intervals.
+    """
+    first, last = facts.agg(F.min(date_col), F.max(date_col)).first()
+    end = F.coalesce(F.least(F.col(end_col), F.lit(last)), F.lit(last))
+    shared = intervals.withColumn("_from", F.greatest(F.col(start_col), F.lit(first))).withColumn(
+        "_to", end).filter(F.col("_from") <= F.col("_to"))
+    by_month = shared.withColumn("_iv_month", F.explode(F.sequence(
+        F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("INTERVAL 1 MONTH")))).drop(
+        "_from", "_to").withColumnRenamed(key, "_iv_key")
+    dated = facts.withColumn("_month", F.trunc(date_col, "month"))
+    date = dated[date_col]
+    cond = ((dated[key] == by_month["_iv_key"]) & (dated["_month"] == by_month["_iv_month"])
+            & (by_month[start_col] <= date) & (by_month[end_col].isNull() | (date <= by_month[end_col])))
+    return dated.join(by_month, cond, how).drop("_iv_key", "_iv_month", "_month")
+
+
 def open_interval_join(facts: DataFrame, intervals: DataFrame, key: str, date_col: str,
                        start_col: str = "start_date", end_col: str = "end_date",
                        how: str = "inner") -> DataFrame:
     """Attach every interval with equal key, ``date >= start`` and ``date <= end``
     or an open (null) end."""
-    iv = intervals.withColumnRenamed(key, "_iv_key")
-    cond = ((facts[key] == iv["_iv_key"]) & (iv[start_col] <= facts[date_col])
-            & (iv[end_col].isNull() | (facts[date_col] <= iv[end_col])))
-    return facts.join(iv, cond, how).drop("_iv_key")
+    return sliced_interval_join(facts, intervals, key, date_col, start_col, end_col, how)

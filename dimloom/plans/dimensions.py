@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.dates import date_key
 from dimloom.operators.calendar import CALENDAR_END, CALENDAR_START, OPEN_END, in_calendar
-from dimloom.operators.keys import dense_keys, lasting_keys
+from dimloom.operators.keys import lasting_keys
 from dimloom.operators.scd2 import CUSTOMER_TRACKED, number_versions, versions_from_history
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.plans.cleanse import clean_customer_rows
@@ -20,16 +20,19 @@ from dimloom.sources.store import replace_table
 CATALOGUE_ROWS = 10_000
 
 
-def dim_product(tariff_plan: DataFrame) -> DataFrame:
-    """Plans numbered 1, 2, ... in ``product_id`` order; a rerun gives the same keys."""
-    keyed = dense_keys(tariff_plan, ["product_id"], "product_sk")
+def dim_product(tariff_plan: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Plans numbered 1, 2, ... in ``product_id`` order; a rerun gives the same keys.
+
+    Plans of a ``previous`` dimension keep their key, later ones follow.
+    """
+    keyed = lasting_keys(tariff_plan, ["product_id"], "product_sk", previous)
     return keyed.select("product_sk", "product_id", "product_code", "product_name",
                         "product_type", "monthly_fee")
 
 
-def dim_service(network_service: DataFrame) -> DataFrame:
-    """Services numbered 1, 2, ... in ``service_id`` order."""
-    keyed = dense_keys(network_service, ["service_id"], "service_sk")
+def dim_service(network_service: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Services numbered 1, 2, ... in ``service_id`` order; keys last like those of plans."""
+    keyed = lasting_keys(network_service, ["service_id"], "service_sk", previous)
     return keyed.select("service_sk", "service_id", "service_name", "unit_of_measure", "unit_price")
 
 
@@ -106,6 +109,13 @@ def keyed_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod:
     return lasting_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk", previous)
 
 
+def new_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, new_plans: DataFrame,
+                    start_after: int) -> DataFrame:
+    """Bridge rows of plans that the bridge has no rows of yet, numbered after the stored ones."""
+    return lasting_keys(bridge_rows(assignments, dim_customer, new_plans), ["cust_prod_id", "effective_from"],
+                        "cust_prod_sk", start_after=start_after)
+
+
 def dim_customer_product(assignments: DataFrame, dim_customer: DataFrame,
                          dim_prod: DataFrame) -> DataFrame:
     """The bridge table: one row per assignment and version of its customer."""

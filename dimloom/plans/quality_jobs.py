@@ -140,9 +140,10 @@ def _pivot_parts(parts: list[DataFrame], id_col: str, kinds: list[str], value_ty
 def revenue_reconciliation(w: Warehouse) -> DataFrame:
     """Source totals against fact totals, rejected and duplicated amounts.
 
-    Billing: source sums the cleaned invoices; fact sums each invoice present
-    in the fact once; rejected sums invoices absent from it; duplicated is
-    the extra charge of invoices appearing more than once.  Usage: source
+    Billing: source sums the cleaned invoices; fact sums all rows of the fact,
+    so an invoice on several plans counts several times; rejected sums
+    invoices absent from it; duplicated is what such invoices add beyond
+    their first row.  Usage: source
     sums cleaned record revenue; fact sums the usage fact; rejected is the
     revenue of records the fact leaves out.
     """
@@ -162,7 +163,7 @@ def revenue_reconciliation(w: Warehouse) -> DataFrame:
     charge, n = F.col("total_charge"), F.col("_n")
     parts = stacked(b, "billing", {
         "source": charge,
-        "fact": F.when(n.isNotNull(), charge),
+        "fact": charge * n,
         "rejected": F.when(n.isNull(), charge),
         "dup": F.when(n > 1, charge * (n - 1))})
     outside = ~in_calendar(F.to_date("usage_start"), w.cal_start, w.cal_end)

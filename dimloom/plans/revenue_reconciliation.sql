@@ -4,7 +4,7 @@ WITH b AS (SELECT i.billing_id, i.total_charge, f.n FROM clean_invoice i
              ON f.billing_id = i.billing_id),
 bill AS (SELECT 'billing' AS measure,
                 CAST(coalesce(sum(total_charge), 0) AS DECIMAL(18,4)) AS source_total,
-                CAST(coalesce(sum(total_charge) FILTER (WHERE n IS NOT NULL), 0) AS DECIMAL(18,4)) AS fact_total,
+                CAST(coalesce(sum(total_charge * n), 0) AS DECIMAL(18,4)) AS fact_total,
                 CAST(coalesce(sum(total_charge) FILTER (WHERE n IS NULL), 0) AS DECIMAL(18,4)) AS rejected_total,
                 CAST(coalesce(sum(total_charge * (n - 1)) FILTER (WHERE n > 1), 0) AS DECIMAL(18,4)) AS duplicated_total
          FROM b),

@@ -79,6 +79,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def _all_folders(months: dict[str, list[str]]) -> list[str]:
+    return sorted(folder for folders in months.values() for folder in folders)
+
+
 @dataclass
 class TableEntry:
     """Where a published table lives and how many rows it has."""
@@ -87,7 +91,7 @@ class TableEntry:
     n_rows: int | None  # None after a partial rewrite, until counted
     schema_json: str
     partitioned: bool = False
-    months: dict[str, str] = field(default_factory=dict)  # yyyyMM -> folder
+    months: dict[str, list[str]] = field(default_factory=dict)  # yyyyMM -> folders
 
     @property
     def schema(self) -> T.StructType:
@@ -110,7 +114,14 @@ class TableEntry:
         """
         folders = {m: f for m, f in self.months.items() if m not in touched}
         folders.update({m: f for m, f in rewritten.months.items() if m in touched})
-        return TableEntry(sorted(folders.values()), None, self.schema_json, True, folders)
+        return TableEntry(_all_folders(folders), None, self.schema_json, True, folders)
+
+    def extended(self, added: "TableEntry") -> "TableEntry":
+        """This table and the rows of ``added``, whose folders join the ones it has."""
+        rows = None if None in (self.n_rows, added.n_rows) else self.n_rows + added.n_rows
+        months = {m: self.months.get(m, []) + added.months.get(m, [])
+                  for m in sorted({*self.months, *added.months})}
+        return TableEntry(self.paths + added.paths, rows, self.schema_json, self.partitioned, months)
 
 
 @dataclass
@@ -166,7 +177,8 @@ class WarehouseStore:
 
         With ``month_col`` (a yyyyMMdd or yyyyMM integer column) the data is
         split into one folder per month, so later runs can replace single
-        months and keep the others.
+        months and keep the others.  Integers below a million are taken as
+        they are, so a table may also be split by another number.
         """
         path = f"{self.root}/tables/{name}/{run_id}"
         schema_json = df.schema.json()
@@ -182,9 +194,9 @@ class WarehouseStore:
         (df.withColumn(MONTH_PARTITION, month).hint("rebalance", MONTH_PARTITION)
          .observe(obs, F.count(F.lit(1)).alias("n"))
          .write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path))
-        written = {n.split("=", 1)[1]: f"{path}/{n}"
+        written = {n.split("=", 1)[1]: [f"{path}/{n}"]
                    for n in list_names(self.spark, path) if n.startswith(f"{MONTH_PARTITION}=")}
-        return TableEntry(sorted(written.values()), int(obs.get["n"]), schema_json, True, written)
+        return TableEntry(_all_folders(written), int(obs.get["n"]), schema_json, True, written)
 
     def row_count(self, entry: TableEntry) -> int:
         """Rows of a published table (counted only after partial rewrites)."""
@@ -195,7 +207,7 @@ class WarehouseStore:
     def read_table(self, entry: TableEntry, months: list[str] | None = None) -> DataFrame:
         """The rows of a published table (optionally only some months)."""
         schema = entry.schema
-        paths = entry.paths if months is None else [entry.months[m] for m in months if m in entry.months]
+        paths = entry.paths if months is None else [f for m in months for f in entry.months.get(m, [])]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
