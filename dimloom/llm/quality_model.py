@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import exp, log
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dimloom.llm.weak_labels import fit_vote_columns
+from dimloom.llm.weak_labels import GOOD, fit_vote_columns
 from dimloom.session import stored
 from dimloom.sources.feeds import feed_path
 
@@ -23,7 +23,12 @@ STEPS = 60
 KEEP_PROBABILITY = 0.5
 KNOWN_WORDS = 500_000
 
-LABELLERS = ("symbols", "capitals", "shouting", "variety", "echoes")
+# Labellers that look for similar defects, so that their agreement tells how good each is.
+LABELLERS = ("symbols", "marks", "capitals", "shouting", "variety", "echoes", "word_length")
+# Kinds of low quality and the labellers that look for each.
+LOW_QUALITY = {"signs": ("symbols", "marks"), "loudness": ("capitals", "shouting"),
+               "repetition": ("variety", "echoes")}
+_MARKS = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x7F))
 
 
 def text_votes(text: bytes, words: list[bytes]) -> list[bool | None]:
@@ -40,11 +45,13 @@ def text_votes(text: bytes, words: list[bytes]) -> list[bool | None]:
     variety = len(set(words)) / count ** 0.9
     return [
         vote((len(text) - len(text.translate(None, b"#*$%&|<>"))) / count, 0.03, 0.15),
+        vote((len(text) - len(text.translate(None, _MARKS))) / letters, 0.1, 0.15),
         vote((len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / letters,
              0.12, 0.3),
         vote(text.count(b"!") / count, 0.03, 0.15),
         vote(1 - variety, 0.75, 0.9),
         vote(echoes / count, 0.05, 0.2),
+        vote(letters / count, 8.0, 12.0),
     ]
 
 
@@ -87,38 +94,70 @@ class DefectScorer:
     bias: float
 
     @staticmethod
-    def fit(rows: list[np.ndarray], defect: np.ndarray, prior: float) -> DefectScorer:
+    def fit(rows: list[np.ndarray], telling: np.ndarray, defect: np.ndarray, prior: float) -> DefectScorer:
         """Fit to feature numbers and probabilities of having the defect.
 
-        Only features of at least ``MIN_DOCS`` defective texts count whose
-        smoothed log ratio of words per defective and per other text is over
-        ``MIN_LOG_RATIO``, so the many words of a long text do not drown a few
-        telling ones, and a rare language's signs count like those of a common
-        one.  The sample may hold more defective texts than the corpus;
-        ``prior``, their share in the corpus, corrects the bias.
+        Only the sorted numbers in ``telling`` get a weight.  The sample may
+        hold more defective texts than the corpus; ``prior``, their share in
+        the corpus, corrects the bias.
         """
-        numbers, features = np.unique(np.concatenate(rows), return_inverse=True)
         of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        bad = defect > 0.5
-        within = bad[of]
-        in_bad, in_rest = (np.bincount(features[within == side], minlength=len(numbers))
-                           for side in (True, False))
-        holders = np.bincount(np.unique(features[within] * len(rows) + of[within]) // len(rows),
-                              minlength=len(numbers))
-        ratio = np.log((in_bad + 0.5) / (bad.sum() + 1)) - np.log(
-            (in_rest + 0.5) / ((~bad).sum() + 1))
-        telling = (holders >= MIN_DOCS) & (ratio > MIN_LOG_RATIO)
-        of, features = of[telling[features]], features[telling[features]]
-        numbers, features = numbers[telling], (np.cumsum(telling) - 1)[features]
-        weights, squares = np.zeros(len(numbers)), np.full(len(numbers), 1e-8)
+        features = np.concatenate(rows)
+        known = np.isin(features, telling)
+        of, features = of[known], np.searchsorted(telling, features[known])
+        weights, squares = np.zeros(len(telling)), np.full(len(telling), 1e-8)
         start = _log_odds(float(defect.mean()))
         for _ in range(STEPS):
             odds = np.bincount(of, weights[features], len(rows)) + start
             error = 1 / (1 + np.exp(-np.clip(odds, -50, 50))) - defect
-            slope = np.bincount(features, error[of], len(numbers)) + 0.5 * weights
+            slope = np.bincount(features, error[of], len(telling)) + 0.5 * weights
             squares += slope * slope
             weights -= 0.3 * slope / np.sqrt(squares)
-        return DefectScorer(dict(zip(numbers.tolist(), weights.tolist())), _log_odds(prior))
+        return DefectScorer(dict(zip(telling.tolist(), weights.tolist())), _log_odds(prior))
+
+
+DEFECTS = ("low", "toxic")
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often defective and other texts have each feature, and how many defective ones do."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            rows = [np.frombuffer(r.as_py(), "<u4") for r in batch.column(0)]
+            of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+            numbers, features = np.unique(np.concatenate(rows), return_inverse=True)
+            for defect, name in enumerate(DEFECTS, 1):
+                odds = np.array([np.nan if v is None else v for v in batch.column(defect).to_pylist()], float)[of]
+                bad, rest = odds > 0.5, odds <= 0.5
+                holders = np.unique(features[bad] * len(rows) + of[bad]) // len(rows)
+                counts = [np.bincount(f, minlength=len(numbers)) for f in (features[bad], features[rest], holders)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(numbers)), pa.array(numbers.astype("i8")), *map(pa.array, counts)],
+                    ["defect", "feature", "in_bad", "in_rest", "holders"])
+
+
+def telling_features(examples: DataFrame) -> dict[str, np.ndarray]:
+    """The features that set each kind of defective text apart from the other examples.
+
+    Counted only if at least ``MIN_DOCS`` defective texts have them and their
+    smoothed log ratio per defective and per other text is over
+    ``MIN_LOG_RATIO``, so the many words of a long text do not drown a few
+    telling ones, and a rare language's signs count like those of a common one.
+    """
+    texts = examples.select([F.struct(*[F.coalesce(F.count_if(rule), F.lit(0)).alias(side) for side, rule in (
+        ("bad", F.col(d) > F.lit(0.5)), ("rest", F.col(d) <= F.lit(0.5)))]).alias(d) for d in DEFECTS]).first()
+    counts = examples.mapInArrow(
+        _count_features, "defect string, feature long, in_bad long, in_rest long, holders long").groupBy(
+        "defect", "feature").agg(*[F.sum(c).alias(c) for c in ("in_bad", "in_rest", "holders")])
+    of = {side: F.when(F.col("defect") == F.lit("low"), F.lit(texts["low"][side])).otherwise(
+        F.lit(texts["toxic"][side])) for side in ("bad", "rest")}
+    ratio = F.log((F.col("in_bad") + F.lit(0.5)) / (of["bad"] + F.lit(1))) - F.log(
+        (F.col("in_rest") + F.lit(0.5)) / (of["rest"] + F.lit(1)))
+    rows = counts.filter((F.col("holders") >= F.lit(MIN_DOCS)) & (ratio > F.lit(MIN_LOG_RATIO))).select(
+        "defect", "feature").toArrow()
+    defects, numbers = np.array(rows["defect"].to_pylist(), object), rows["feature"].to_numpy()
+    return {d: np.sort(numbers[defects == d]).astype("<u4") for d in DEFECTS}
 
 
 class _WordWeights(dict):
@@ -167,7 +206,8 @@ def fit_scorers(docs: DataFrame, labels: DataFrame | None = None, id_col: str =
 
     The labellers' accuracies come from the votes on all documents.  Where
     ``labels`` (``id_col``, ``quality``, ``toxic``) holds a document, its
-    quality is one more vote.  The scorers then learn from at most
+    quality is one more vote.  The first scorer learns the posterior
+    probabilities; no labeller sees toxicity, so the second learns from the labels alone.  Both see at most
     ``train_docs`` documents, labelled ones if there are any: a third each
     of low quality, toxic and neither, where there are as many.  There are no
     scorers without documents.
@@ -175,43 +215,53 @@ def fit_scorers(docs: DataFrame, labels: DataFrame | None = None, id_col: str =
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
                        F.arrow_udf(_votes, "array<boolean>")(raw).alias("votes"))
-    names = [f"v{i}" for i in range(len(LABELLERS))]
-    rows = rows.select("id", "hash", *[F.get("votes", F.lit(i)).alias(n)
-                                       for i, n in enumerate(names)])
-    if labels is None:
-        rows = rows.withColumn("toxic", F.lit(None).cast("boolean"))
-    else:
-        known = labels.groupBy(F.col(id_col).alias("id")).agg(
+    names = [f"says_{n}" for n in LABELLERS]
+    kinds = {kind: [f"says_{n}" for n in own] for kind, own in LOW_QUALITY.items()}
+    rows = rows.select("id", "hash", *[F.get("votes", F.lit(i)).alias(n) for i, n in enumerate(names)])
+    if labels is not None:
+        rows = rows.join(labels.groupBy(F.col(id_col).alias("id")).agg(
             F.min(F.col("quality") > F.lit(0)).alias("label"),
-            F.max(F.col("toxic") > F.lit(0)).alias("toxic"))
-        rows = rows.join(known, "id", "left")
+            F.max(F.col("toxic") > F.lit(0)).cast("int").cast("double").alias("toxic")), "id", "left")
         names.append("label")
+        kinds["other"] = ["label"]
+    else:
+        rows = rows.withColumn("toxic", F.lit(None).cast("double"))
     rows = stored(rows, "label-votes")
-    model = fit_vote_columns(rows, names)
+    model = fit_vote_columns(rows, names, kinds)
     judged = rows.withColumn("low", F.lit(1.0) - model.probability([F.col(n) for n in names]))
-    toxic_share = None
+    toxic_share = rows.agg(F.avg("toxic")).first()[0]
     if labels is not None:
-        toxic_share = rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         labelled = judged.filter(F.col("label").isNotNull() | F.col("toxic").isNotNull())
         judged = judged if labelled.isEmpty() else labelled
-    toxic, low = F.coalesce("toxic", F.lit(False)), F.col("low") > F.lit(0.5)
+    harmful, low = F.coalesce(F.col("toxic") > F.lit(0.5), F.lit(False)), F.col("low") > F.lit(0.5)
     sample = reduce(DataFrame.union, [
         judged.filter(part).orderBy(F.xxhash64("hash", "id")).limit(train_docs // 3)
-        for part in (toxic, low & ~toxic, ~low & ~toxic)])
+        for part in (harmful, low & ~harmful, ~low & ~harmful)])
     chosen = docs.select(raw.alias("_raw"), F.col(id_col).alias("_id"),
                          F.xxhash64(text_col).alias("_hash")).join(
         F.broadcast(sample.select("id", "hash", "low", "toxic").dropDuplicates(["id", "hash"])),
         F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
-    examples = chosen.select(F.arrow_udf(_features, "binary")("_raw"), "low", "toxic").collect()
-    if not examples:
+    examples = stored(chosen.select(F.arrow_udf(_features, "binary")("_raw").alias("features"), "low", "toxic"),
+                      "examples")
+    if examples.isEmpty():
         return []
-    features = [np.frombuffer(e[0], "<u4") for e in examples]
-    scorers = [DefectScorer.fit(features, np.array([e[1] for e in examples]), 1 - model.prior)]
-    if toxic_share is not None:
-        known = [(f, float(e[2])) for f, e in zip(features, examples) if e[2] is not None]
-        if known:
-            scorers.append(DefectScorer.fit(
-                [f for f, _ in known], np.array([t for _, t in known]), toxic_share))
+    # Features are counted and chosen by Spark; only the telling ones of each example are read here.
+    telling = telling_features(examples)
+    wanted = np.union1d(*telling.values())
+
+    @F.arrow_udf("binary")
+    def chosen_only(features: pa.Array) -> pa.Array:
+        rows = (np.frombuffer(f.as_py(), "<u4") for f in features)
+        return pa.array([r[np.isin(r, wanted)].tobytes() for r in rows], pa.binary())
+
+    read = examples.select(chosen_only("features"), "low", "toxic").collect()
+    features = [np.frombuffer(r[0], "<u4") for r in read]
+    scorers = [DefectScorer.fit(features, telling["low"], np.array([r[1] for r in read]),
+                                1 - model.share(GOOD))]
+    known = [(f, r[2]) for f, r in zip(features, read) if r[2] is not None]
+    if known:
+        scorers.append(DefectScorer.fit([f for f, _ in known], telling["toxic"],
+                                        np.array([t for _, t in known]), toxic_share))
     return scorers
 
 

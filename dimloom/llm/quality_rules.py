@@ -11,6 +11,9 @@ from dimloom.sources.feeds import feed_path
 SPACES = r"[ \t-\r]+"
 MIN_WORDS = 50
 KEEP_PROBABILITY = 0.5
+# Kinds of defects and the rules that look for each.
+DEFECTS = {"symbols": ("symbols", "marks"), "repetition": ("repeats", "variety", "lines"),
+           "shouting": ("capitals", "exclamations")}
 
 
 def _sorted_windows(windows: Column) -> Column:
@@ -60,7 +63,11 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _covered_words("_sorted").cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"))
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
+        F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")).cast("long").alias("n_marks"),
+        F.size(F.array_distinct("_words")).cast("long").alias("n_distinct_words"),
+        F.size(F.filter("_lines", lambda line: line.rlike(r"[.!?…:;][\"'»”)]?\s*$"))).cast("long").alias(
+            "n_ended_lines"))
 
 
 def _vote(bad: Column, good: Column) -> Column:
@@ -69,7 +76,11 @@ def _vote(bad: Column, good: Column) -> Column:
 
 
 def rule_votes() -> dict[str, Column]:
-    """What every rule says of a document, from its measures."""
+    """What every rule says of a document, from its measures.
+
+    Each kind of defect is looked for by several rules, so their agreement
+    tells how far each can be trusted.
+    """
     words = F.col("n_words")
 
     def share(name: str, of: Column) -> Column:
@@ -78,13 +89,19 @@ def rule_votes() -> dict[str, Column]:
     symbols, repeats = share("n_symbols", words), share("n_repeat_words", words)
     capitals, shouts = share("n_capitals", F.col("word_chars")), share("n_exclamations", words)
     lines, length = share("n_dup_lines", F.col("n_lines")), share("word_chars", words)
+    marks, ended = share("n_marks", F.col("word_chars")), share("n_ended_lines", F.col("n_lines"))
+    # Longer texts repeat more words.
+    variety = share("n_distinct_words", F.pow(words, F.lit(0.9)))
     return {
         "symbols": _vote(symbols > 0.1, symbols < 0.03),
         "repeats": _vote(repeats > 0.3, repeats < 0.1),
         "capitals": _vote(capitals > 0.3, capitals < 0.15),
         "exclamations": _vote(shouts > 0.1, shouts < 0.03),
         "lines": _vote((lines > 0.3) & (F.col("n_lines") > 3), lines < 0.1),
-        "word_length": _vote((length < 2) | (length > 20), length.between(3, 12)),
+        "word_length": _vote((length < 3) | (length > 10), length.between(3.5, 8)),
+        "marks": _vote(marks > 0.15, marks < 0.1),
+        "variety": _vote(variety < 0.25, variety > 0.5),
+        "line_ends": _vote(ended < 0.5, ended > 0.8),
     }
 
 
@@ -103,7 +120,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     votes = rule_votes()
     rows = stored(measured.withColumns({f"says_{k}": v for k, v in votes.items()}), "rule-votes")
     says = [f"says_{k}" for k in votes]
-    model = fit_vote_columns(rows, says)
+    model = fit_vote_columns(rows, says, {
+        kind: [f"says_{rule}" for rule in rules] for kind, rules in DEFECTS.items()})
     failed = (F.col("n_words") < F.lit(MIN_WORDS)) | (
         F.lit(100) * F.col("n_repeat_words") > F.lit(50) * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn(

@@ -19,7 +19,7 @@ only compared below an equal lead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, reduce
 
@@ -273,6 +273,17 @@ def merged_spans(starts: np.ndarray, windows: np.ndarray, window: int = WINDOW
     return list(zip(starts[first].tolist(), ends[np.append(first[1:], True)].tolist()))
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def whole_words(text: bytes, start: int, end: int) -> int:
     """Number of words of a text that lie in a byte range from their first to their last byte."""
     count = len(text[start:end].split())
@@ -282,7 +293,16 @@ def whole_words(text: bytes, start: int, end: int) -> int:
     return max(0, count)
 
 
-def _cutter(window: int, min_words: int):
+def to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """A byte range of UTF-8 text, widened by the rest of characters that its edges cut in two."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _cutter(window: int, min_words: int, whole_characters: bool):
     """A function from texts and their runs of windows to the remaining bytes and removed ranges."""
     def cut(text: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
         kept, spans = [], []
@@ -292,6 +312,8 @@ def _cutter(window: int, min_words: int):
                 found = merged_spans(of_start.values.to_numpy(), of_windows.values.to_numpy(), window)
                 if min_words:
                     found = [s for s in found if whole_words(whole, *s) >= min_words]
+                if whole_characters:
+                    found = joined(to_characters(whole, *s) for s in found)
                 edges = [0, *(e for span in found for e in span), len(whole)]
                 whole = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
             kept.append(whole)
@@ -304,12 +326,13 @@ def _cutter(window: int, min_words: int):
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    kept: str = "kept", spans: str = "spans", window: int = WINDOW,
-                   lead: int = LEAD, min_words: int = 0) -> DataFrame:
+                   lead: int = LEAD, min_words: int = 0, whole_characters: bool = False) -> DataFrame:
     """Add each text without the bytes of its repeated passages, and those passages.
 
     All copies of a passage go, judged on the input as it is.  A passage is a
     range of bytes whose windows of ``window`` bytes all occur elsewhere too;
-    it must hold ``min_words`` whole words.  ``lead``, less than ``window``,
+    it must hold ``min_words`` whole words.  With ``whole_characters`` a character
+    that a passage's edge cuts in two goes with it, so the rest is valid text.  ``lead``, less than ``window``,
     is the length of the strings the index compares first.  ``kept`` holds
     the remaining UTF-8 bytes, ``spans`` the maximal removed byte ranges.
     Null texts count as empty; rows are told apart by a hash of id and text,
@@ -322,7 +345,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           window=window, lead=lead)
     runs = found.groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows"))
-    cut = F.arrow_udf(_cutter(window, min_words), "kept binary, spans array<struct<start: bigint, end: bigint>>")(
+    cut = F.arrow_udf(_cutter(window, min_words, whole_characters), "kept binary, spans array<struct<start: bigint, end: bigint>>")(
         text.cast("binary"), F.col("_starts"), F.col("_windows"))
     return docs.join(runs.hint("shuffle_hash"), doc == F.col("_doc"), "left").withColumn(
         "_cut", cut).select(*docs.columns, F.col("_cut.kept").alias(kept),
