@@ -31,29 +31,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.
+    """One document of every near-duplicate group.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Rows are told apart by id and text, so documents that share an id, or have
+    none, are judged each for itself; of fully repeated rows one stays.
     """
-    rows = stored(simhash.near_duplicates(docs).groupBy("doc_id", "component_id").count().filter(
-        F.col("doc_id").isNotNull()), "near-copies")
-    dropped = rows.filter((F.col("doc_id") != F.col("component_id")) | (F.col("count") > F.lit(1)))
-    kept = docs.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id",
-                     "left_anti").select(docs.columns)
-    doubled = rows.filter((F.col("doc_id") == F.col("component_id")) & (
-        F.col("count") > F.lit(1))).select("doc_id")
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("_key"), "text")
+    rows = stored(simhash.near_duplicates(keyed, id_col="_key").groupBy("_key", "component_id").count(), "near-copies")
+    dropped = rows.filter((F.col("_key") != F.col("component_id")) | (F.col("count") > F.lit(1)))
+    kept = docs.withColumn("_key", key).join(dropped.select("_key").hint("shuffle_hash"), "_key",
+                                             "left_anti").select(docs.columns)
+    doubled = rows.filter((F.col("_key") == F.col("component_id")) & (F.col("count") > F.lit(1))).select("_key")
     if has_at_most(doubled, 0):
         return kept
-    return kept.union(docs.join(doubled, "doc_id", "left_semi").select(
-        docs.columns).dropDuplicates(["doc_id"]))
+    return kept.union(docs.withColumn("_key", key).join(doubled, "_key", "left_semi").dropDuplicates(
+        ["_key"]).select(docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents without repeated passages of over 50 words; a character cut in two goes whole."""
     found = substrings.remove_repeats(docs, kept="_kept", spans="_spans", window=REPEAT_WINDOW,
-                                      lead=REPEAT_LEAD, min_words=REPEAT_WORDS)
-    rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("_spans") > F.lit(0), rest).otherwise(F.col("text"))
+                                      lead=REPEAT_LEAD, min_words=REPEAT_WORDS, whole_characters=True)
+    text = F.when(F.size("_spans") > F.lit(0), F.col("_kept").cast("string")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
