@@ -19,7 +19,7 @@ END_ID = 0
 MAX_TOKENS = 2048
 OPEN_BINS = 1024
 PIECES_PER_TASK = 50_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
