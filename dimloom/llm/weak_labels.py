@@ -52,7 +52,7 @@ class VoteModel:
 
 
 def fit_votes(patterns: Sequence[tuple[Sequence[bool | None], int]],
-              kinds: Mapping[str, Sequence[int]]) -> VoteModel:
+              kinds: Mapping[str, Sequence[int]], voters: int | None = None) -> VoteModel:
     """Fit the model to vote patterns and the number of rows with each.
 
     A row is good or has one of several ``kinds`` of defects, each named with
@@ -60,11 +60,12 @@ def fit_votes(patterns: Sequence[tuple[Sequence[bool | None], int]],
     first guess follows the bad votes; each round re-estimates from the current
     posteriors how often every voter passes rows of every kind.  A voter that
     calls rows bad which its companions pass loses weight, and its lone vote
-    no longer condemns a row.
+    no longer condemns a row.  Without rows, which need ``voters`` to be given,
+    the model is what is assumed beforehand.
     """
     names = (GOOD, *kinds)
-    voters = len(patterns[0][0]) if patterns else 0
-    good, bad = (np.array([[v is side for v in votes] for votes, _ in patterns], float).reshape(-1, voters)
+    voters = len(patterns[0][0]) if voters is None else voters
+    good, bad = (np.array([[v is side for v in votes] for votes, _ in patterns], float).reshape(len(patterns), voters)
                  for side in (True, False))
     rows = np.array([n for _, n in patterns], float)[:, None]
     assumed = np.array([[PASS_GOOD] * voters, *(
@@ -85,4 +86,4 @@ def fit_votes(patterns: Sequence[tuple[Sequence[bool | None], int]],
 def fit_vote_columns(rows: DataFrame, votes: Sequence[str], kinds: Mapping[str, Sequence[str]]) -> VoteModel:
     """Fit to all rows; only the distinct patterns, at most 3 per voter multiplied, are read."""
     return fit_votes([(tuple(r[:-1]), r[-1]) for r in rows.groupBy(*votes).count().collect()],
-                     {kind: [list(votes).index(v) for v in own] for kind, own in kinds.items()})
+                     {kind: [list(votes).index(v) for v in own] for kind, own in kinds.items()}, len(votes))
