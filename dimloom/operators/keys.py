@@ -5,7 +5,8 @@ rows are range-partitioned on the whole order, sorted, and written with their
 partition and place; a row's position is its place plus the rows of the
 partitions before it.  The range covers all order columns, so the rows of one
 leading value can lie in several tasks, and only one count per partition is
-gathered.
+gathered.  Keys that need no order are numbered as the rows come, without
+the sort and the shuffle.
 """
 
 from __future__ import annotations
@@ -27,8 +28,15 @@ def row_position(df: DataFrame, order_by: Sequence[str], pos_col: str = "_pos")
     ``order_by`` names columns that together are a total order (end with a
     unique column), so the numbering is repeatable.
     """
-    placed = stored(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-                    .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    return stored_position(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by), pos_col)
+
+
+def stored_position(df: DataFrame, pos_col: str = "_pos") -> DataFrame:
+    """Add ``pos_col``: the 0-based position of each row in the order in which the tasks write them.
+
+    Each row's place is stored with it, so later reads see the same numbers.
+    """
+    placed = stored(df.withColumn("_place", F.monotonically_increasing_id()), "positions")
     part = F.shiftright("_place", _PLACE_BITS).alias("_part")
     counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     before = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
@@ -74,23 +82,36 @@ def surrogate_keys(keys: DataFrame, key_cols: Sequence[str], sk_col: str = "sk",
             .unionByName(fresh.withColumn("is_new", F.lit(True))))
 
 
-def fill_keys(rows: DataFrame, natural: Sequence[str], sk_col: str, start_after: int) -> DataFrame:
-    """Number the rows without a key above ``start_after``; the others keep theirs."""
-    rows = stored(rows, "keyed-rows")
-    fresh = dense_keys(rows.filter(F.col(sk_col).isNull()).drop(sk_col), natural, sk_col, start_after)
-    return rows.filter(F.col(sk_col).isNotNull()).unionByName(fresh)
+def fill_keys(rows: DataFrame, sk_col: str, start_after: int) -> DataFrame:
+    """Give the rows without a key unique ones above ``start_after``; the others keep theirs.
+
+    New keys follow no order and may leave gaps, so the rows are written once
+    and neither sorted nor shuffled.
+    """
+    fresh = F.lit(int(start_after)) + F.col("_pos") + 1
+    return stored_position(rows, "_pos").withColumn(
+        sk_col, F.coalesce(F.col(sk_col), fresh).cast("long")).drop("_pos")
 
 
 def lasting_keys(rows: DataFrame, natural: Sequence[str], sk_col: str,
-                 previous: DataFrame | None = None, start_after: int | None = None) -> DataFrame:
+                 previous: DataFrame | None = None, start_after: int | None = None,
+                 ordered: bool = True) -> DataFrame:
     """Add ``sk_col``, unique per natural key and unchanged by reloads.
 
     A row whose natural key is in ``previous`` takes its key from there; the
     others are numbered above the greatest key issued so far, which is
-    ``start_after`` where ``previous`` is only a part of the table.
+    ``start_after`` where ``previous`` is only a part of the table.  With
+    ``ordered`` new keys are gapless in natural-key order; large tables whose
+    keys only have to be unique do without, which saves a global sort.
     """
     if previous is None:
-        return dense_keys(rows, natural, sk_col, start_after or 0)
+        if ordered:
+            return dense_keys(rows, natural, sk_col, start_after or 0)
+        return fill_keys(rows.withColumn(sk_col, F.lit(None).cast("long")), sk_col, start_after or 0)
     issued = max_key(previous, sk_col) if start_after is None else start_after
-    return fill_keys(rows.join(previous.select(*natural, sk_col), list(natural), "left"),
-                     natural, sk_col, issued)
+    known = rows.join(previous.select(*natural, sk_col), list(natural), "left")
+    if not ordered:
+        return fill_keys(known, sk_col, issued)
+    known = stored(known, "keyed-rows")
+    fresh = dense_keys(known.filter(F.col(sk_col).isNull()).drop(sk_col), natural, sk_col, issued)
+    return known.filter(F.col(sk_col).isNotNull()).unionByName(fresh)

@@ -106,14 +106,15 @@ def keyed_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, dim_prod:
                       previous: DataFrame | None = None) -> DataFrame:
     """Bridge rows with ``cust_prod_sk``; rows of a ``previous`` bridge keep their keys."""
     rows = bridge_rows(assignments, dim_customer, dim_prod, cal_start, cal_end)
-    return lasting_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk", previous)
+    return lasting_keys(rows, ["cust_prod_id", "effective_from"], "cust_prod_sk", previous,
+                        ordered=False)
 
 
 def new_bridge_rows(assignments: DataFrame, dim_customer: DataFrame, new_plans: DataFrame,
                     start_after: int) -> DataFrame:
     """Bridge rows of plans that the bridge has no rows of yet, numbered after the stored ones."""
     return lasting_keys(bridge_rows(assignments, dim_customer, new_plans), ["cust_prod_id", "effective_from"],
-                        "cust_prod_sk", start_after=start_after)
+                        "cust_prod_sk", start_after=start_after, ordered=False)
 
 
 def dim_customer_product(assignments: DataFrame, dim_customer: DataFrame,

@@ -53,7 +53,7 @@ def fact_usage_from_daily(daily: DataFrame, dim_customer: DataFrame, dim_serv: D
                           start_after: int | None = None) -> DataFrame:
     """The usage fact; rows of a ``previous`` fact keep their ``usage_sk``."""
     rows = usage_rows(daily, dim_customer, dim_serv)
-    return lasting_keys(rows, USAGE_KEY, "usage_sk", previous, start_after).select(
+    return lasting_keys(rows, USAGE_KEY, "usage_sk", previous, start_after, ordered=False).select(
         "usage_sk", *rows.columns)
 
 
@@ -116,7 +116,7 @@ def fact_billing(invoices: DataFrame, bridge: DataFrame, previous: DataFrame | N
         "billing_id", "cust_prod_id", "cust_sk", "cust_prod_sk",
         date_key(F.col("invoice_issued_date")).alias("date_sk"),
         "total_charge", "amount_paid", "payment_status")
-    return lasting_keys(rows, BILLING_KEY, "billing_sk", previous, start_after).select(
+    return lasting_keys(rows, BILLING_KEY, "billing_sk", previous, start_after, ordered=False).select(
         "billing_sk", *rows.columns)
 
 

@@ -1,7 +1,6 @@
 -- with: clean_invoice, bridge
 -- Invoices matched to every bridge row in force on the issue date.
-SELECT row_number() OVER (ORDER BY i.billing_id, b.cust_prod_id) AS billing_sk,
-       i.billing_id, b.cust_prod_id, b.cust_sk, b.cust_prod_sk,
+SELECT i.billing_id, b.cust_prod_id, b.cust_sk, b.cust_prod_sk,
        CAST(strftime(i.invoice_issued_date, '%Y%m%d') AS INTEGER) AS date_sk,
        i.total_charge, i.amount_paid, i.payment_status, i.invoice_issued_date, i.customer_id
 FROM clean_invoice i

@@ -1,7 +1,6 @@
 -- with: clean_cdr, dim_customer, dim_service
 -- Daily usage per customer, service and start day under the version in force.
-SELECT row_number() OVER (ORDER BY u.customer_id, u.service_id, u.usage_date) AS usage_sk,
-       u.customer_id, v.cust_sk, u.service_id, s.service_sk,
+SELECT u.customer_id, v.cust_sk, u.service_id, s.service_sk,
        CAST(strftime(u.usage_date, '%Y%m%d') AS INTEGER) AS date_sk,
        CAST(u.q AS DECIMAL(12,3)) AS total_quantity, CAST(u.r AS DECIMAL(12,4)) AS total_revenue,
        u.usage_date

@@ -34,30 +34,63 @@ def _check_schema(name: str, found: T.StructType, declared: T.StructType) -> Non
 _CHECKED_FILES: set[tuple[str, int, int]] = set()
 
 
-def _file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+def _new_files(spark: SparkSession, name: str, path: str) -> dict[tuple[str, int, int], object]:
+    """Data files of a feed that were not checked yet, by version, with their file status."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return path, int(status.getLen()), int(status.getModificationTime())
+    root = fs.makeQualified(p).toString()
+    versions, files = {}, fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        file = status.getPath().toString()
+        # Spark reads no files under names that start like this.
+        if not any(part.startswith(("_", ".")) for part in file[len(root):].split("/")):
+            versions[file, int(status.getLen()), int(status.getModificationTime())] = status
+    if not versions:
+        raise SchemaMismatch(f"{name}: no data files")
+    return {v: status for v, status in versions.items() if v not in _CHECKED_FILES}
+
+
+def _check_files(spark: SparkSession, name: str, path: str, declared: T.StructType) -> None:
+    """Compare the columns of every new file with the declaration.
+
+    The footers are read by parallel threads, and of all files with equal
+    columns one is compared, so a feed of many files costs little more than
+    one of a single file.
+    """
+    new = _new_files(spark, name, path)
+    if not new:
+        return
+    jvm = spark.sparkContext._jvm
+    statuses = jvm.java.util.ArrayList()
+    for status in new.values():
+        statuses.add(status)
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(
+        spark.sparkContext._jsc.hadoopConfiguration(), statuses, True)
+    by_columns = {f.getParquetMetadata().getFileMetaData().getSchema().toString(): f.getFile().toString()
+                  for f in footers}
+    for file in by_columns.values():
+        reader = spark.read
+        if not file.endswith(os.path.basename(path)):
+            reader = reader.option("basePath", path)  # columns kept in folder names count too
+        _check_schema(f"{name} ({file})", reader.parquet(file).schema, declared)
+    _CHECKED_FILES.update(new)
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str,
               schema: T.StructType | None = None) -> DataFrame:
     """Read one feed with its declared schema.
 
-    The file's own schema (Parquet footer, no data scan) is compared with
-    the declaration first, so a dropped or retyped column fails the run
+    The schema of each of its files (Parquet footers, no data scan) is compared
+    with the declaration first, so a dropped or retyped column fails the run
     instead of surfacing as nulls.  A file is checked once per version
     (size and modification time); it is then read under the declared
     schema, so no schema inference runs and column pruning reaches the scan.
     """
     declared = schema or FEEDS[name]
     path = feed_path(source_dir, name)
-    version = _file_version(spark, path)
-    if version not in _CHECKED_FILES:
-        _check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED_FILES.add(version)
+    _check_files(spark, name, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 

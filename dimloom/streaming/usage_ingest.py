@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.keys import fill_keys, max_key
+from dimloom.operators.keys import fill_keys, lasting_keys, max_key
 from dimloom.plans import facts
+from dimloom.plans.dimensions import keep_customer_keys
 from dimloom.session import stored
 from dimloom.sources.schemas import CDRS, FACT_USAGE
 from dimloom.sources.store import WarehouseStore
 from dimloom.streaming.common import BATCH_MARK, already_applied, publish_batch, run_file_stream
 
+
 def _add(a: Column, b: Column, dtype: str) -> Column:
     """Null-skipping sum of two partial sums (null only when both are null)."""
     return (F.when(a.isNull() & b.isNull(), F.lit(None))
@@ -65,7 +67,7 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
         else:
             existing = store.read_table(entry, months)
             issued = max_key(store.read_table(entry), "usage_sk")
-        merged = fill_keys(add_to_fact(existing, fresh), facts.USAGE_KEY, "usage_sk", issued).select(
+        merged = fill_keys(add_to_fact(existing, fresh), "usage_sk", issued).select(
             *existing.columns)
         written = store.write_table(merged, "fact_usage", f"b{batch_id:08d}-{store.new_run_id()}", "date_sk")
         table = written if entry is None else entry.with_months(written, months)
@@ -79,11 +81,17 @@ def stream_usage_ingest(store: WarehouseStore, landing_dir: str, checkpoint_dir:
 
     The dimensions are written on every start, before the stream runs, so
     micro-batches join stored tables and a restart sees customers added since.
+    Customer versions and services that an earlier start wrote keep their keys,
+    so the fact rows stored by then still point to them.
     """
     spark = store.spark
     run = store.new_run_id()
     prev = store.latest()
     applied = int(prev.marks.get(BATCH_MARK, -1)) if prev else -1
+    if prev and "dim_customer" in prev.tables:
+        dim_customer = keep_customer_keys(dim_customer.drop("cust_sk"), store.read_table(prev.tables["dim_customer"]))
+        dim_service = lasting_keys(dim_service.drop("service_sk"), ["service_id"], "service_sk",
+                                   store.read_table(prev.tables["dim_service"])).select(dim_service.columns)
     dims = publish_batch(store, prev, {
         "dim_customer": store.write_table(dim_customer, "dim_customer", run),
         "dim_service": store.write_table(dim_service, "dim_service", run)}, applied)

@@ -23,6 +23,17 @@ def test_late_rows_get_new_keys_and_old_ones_stay(spark):
     assert min(new[k] for k in new if k not in old) > max(old.values())
 
 
+def test_keys_without_an_order_need_no_sort(spark):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id as a")
+    first = lasting_keys(rows, ["a"], "sk", ordered=False)
+    assert sorted(r.sk for r in first.collect()) == list(range(1, 5001))
+    again = lasting_keys(spark.range(4000, 6000).selectExpr("id as a"), ["a"], "sk", first, ordered=False)
+    old, new = ({r.a: r.sk for r in df.collect()} for df in (first, again))
+    assert all(new[a] == old[a] for a in range(4000, 5000))
+    assert len(set(new.values())) == 2000 and min(new[a] for a in range(5000, 6000)) > 5000
+    assert lasting_keys(rows.limit(0), ["a"], "sk", ordered=False).count() == 0
+
+
 def test_positions_split_one_leading_value(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

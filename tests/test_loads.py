@@ -81,11 +81,15 @@ def test_refresh_then_replay_days_equals_full_load(spark, sf_small):
     assert resumed.marks[warehouse.APPLIED_DAY] == last.isoformat()
     full = Warehouse(warehouse.feeds_through(feeds, last))
     for name, df, keys in [("dim_customer", full.dim_customer, ("cust_sk",)),
-                           ("dim_customer_product", full.dim_customer_product, ("cust_sk",)),
-                           ("fact_billing", full.fact_billing, ("cust_sk",)),
+                           ("dim_customer_product", full.dim_customer_product, ("cust_sk", "cust_prod_sk")),
+                           ("fact_billing", full.fact_billing, ("cust_sk", "billing_sk", "cust_prod_sk")),
                            ("fact_usage", full.fact_usage, ("cust_sk", "usage_sk"))]:
         got = store.read_table(resumed.tables[name])
         assert diff(spark_rows(_no_keys(got, *keys)), spark_rows(_no_keys(df, *keys))) is None, name
+        assert got.select(got.columns[0]).distinct().count() == got.count(), name
+    # Every invoice row points to its own assignment under the customer version it names.
+    bridge, billing = (store.read_table(resumed.tables[n]) for n in ("dim_customer_product", "fact_billing"))
+    assert billing.join(bridge, ["cust_prod_sk", "cust_prod_id", "cust_sk"], "left_anti").count() == 0
 
 
 def test_failed_refresh_leaves_previous_publication(spark, sf_small):
@@ -112,6 +116,19 @@ def test_feed_with_missing_column_is_rejected(spark, tmp_path):
         read_feed(spark, str(tmp_path), "cdrs", CDRS)
 
 
+def test_one_faulty_file_of_a_folder_feed_is_rejected(spark, sf_small, tmp_path):
+    target = str(tmp_path / "cdrs.parquet")
+    good = read_feed(spark, sf_small, "cdrs").limit(50)
+    good.write.parquet(target)
+    assert read_feed(spark, str(tmp_path), "cdrs").count() == 50
+    # Later files of the same feed: one more good one, then one without charges.
+    good.write.mode("append").parquet(target)
+    assert read_feed(spark, str(tmp_path), "cdrs").count() == 100
+    good.drop("charge").write.mode("append").parquet(target)
+    with pytest.raises(SchemaMismatch, match="charge"):
+        read_feed(spark, str(tmp_path), "cdrs")
+
+
 def test_staging_appends_every_delivered_row(spark, sf_small):
     root = scratch_path(spark, "stage")
     first = {r["table_name"]: r["n_rows"] for r in
