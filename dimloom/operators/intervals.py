@@ -1,6 +1,7 @@
 """Overlapping pairs of intervals that share a key, in output-sensitive time.
 
-A self-join on the key would test every pair of a key's intervals, which
+Time spans meet in time slices (``overlapping_spans``).  Date ranges, which are
+long and few, are paired by position (``overlapping_pairs``): a self-join on the key would test every pair of a key's intervals, which
 is quadratic for a key with many intervals.  Instead intervals are placed in
 one global order (key, start, id); the partners of interval i that start
 after it are exactly the consecutive positions P_i+1 .. Q_i, where Q_i is
@@ -14,8 +15,9 @@ overlapping pairs, not with the square of a group's size.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.operators.calendar import OPEN_END
@@ -23,6 +25,9 @@ from dimloom.operators.keys import row_position
 
 # Partner positions expanded per task unit; bounds the output of one row.
 PAIR_CHUNK = 4096
+# Slice widths of the join of time spans: ten minutes, and twelve times more per level.
+SLICE_SECONDS = 600
+SLICES_PER_SPAN = 12
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start_col: str, end_col: str,
@@ -63,3 +68,54 @@ def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start_col: st
         F.col("_k").alias(key),
         F.least("_i", "_j").alias("first_id"), F.greatest("_i", "_j").alias("second_id"),
         (F.datediff(F.least("_ei", "_ej"), F.col("_sj")) + 1).cast("int").alias("overlap_days"))
+
+
+def _seconds(at: Column) -> Column:
+    """Seconds since 1970 on the timestamp's own clock, in any session time zone."""
+    return (F.datediff(F.to_date(at), F.lit(dt.date(1970, 1, 1))).cast("long") * 86400
+            + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at))
+
+
+def overlapping_spans(spans: DataFrame, key: str, id_col: str, start_col: str, end_col: str,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of time spans of one key that share some time.
+
+    A span lasts from its start up to, but not at, its end; one without an end
+    after its start, or without a key, is left out.  ``first`` starts earlier, at equal
+    starts it has the smaller id.  Output: key, first_id, second_id, first_ and
+    second_ of every ``carry`` column, overlap_start, overlap_end.
+
+    A later start always lies inside the earlier span.  So spans are copied
+    into the time slices they cover, and starts meet them by key and slice: each
+    pair meets once, and a key with very many spans is spread over its
+    slices.  Longer spans use wider slices, so no span is copied more than
+    about a dozen times however long it lasts.
+    """
+    begins, ends = _seconds(F.col(start_col)), _seconds(F.col(end_col))
+    valid = spans.filter((F.col(end_col) > F.col(start_col)) & F.col(key).isNotNull())
+    steps = F.floor(F.log(F.greatest((ends - begins) / SLICE_SECONDS, F.lit(1.0))) / math.log(SLICES_PER_SPAN))
+    sides = {
+        side: valid.select(F.col(key).alias(f"{side}_key"), F.col(id_col).alias(f"{side}_id"),
+                           *[F.col(c).alias(f"{side}_{c}") for c in carry],
+                           F.col(start_col).alias(f"{side}_start"), F.col(end_col).alias(f"{side}_end"),
+                           begins.alias(f"{side}_from"), ends.alias(f"{side}_to"), steps.cast("int").alias(f"{side}_level"))
+        for side in ("first", "second")}
+
+    def width(level: Column) -> Column:
+        return F.lit(SLICE_SECONDS) * F.pow(F.lit(SLICES_PER_SPAN), level)
+
+    # A dozen levels would span longer than any calendar; usually one or two occur.
+    levels = sorted(r[0] for r in sides["first"].select("first_level").distinct().collect())
+    covering = sides["first"].withColumn("slice", F.explode(F.sequence(
+        F.floor(F.col("first_from") / width(F.col("first_level"))),
+        F.floor(F.col("first_to") / width(F.col("first_level"))))))
+    starting = sides["second"].withColumn(
+        "level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>"))).withColumn(
+        "second_slice", F.floor(F.col("second_from") / width(F.col("level"))))
+    met = covering.join(starting, (F.col("first_key") == F.col("second_key")) & (F.col("slice") == F.col("second_slice"))
+                        & (F.col("first_level") == F.col("level")) & (F.col("second_start") < F.col("first_end"))
+                        & (F.struct("first_start", "first_id") < F.struct("second_start", "second_id")))
+    return met.select(F.col("first_key").alias(key), "first_id", "second_id",
+                      *[f"{side}_{c}" for c in carry for side in ("first", "second")],
+                      F.col("second_start").alias("overlap_start"),
+                      F.least("first_end", "second_end").alias("overlap_end"))

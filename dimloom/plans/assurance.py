@@ -1,4 +1,4 @@
-"""Revenue assurance: invoices against what the plans call for, and usage by plan."""
+"""Revenue assurance: invoices against what the plans call for, usage by plan, overlapping calls."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.operators.intervals import overlapping_spans
+from dimloom.operators.sizing import broadcast_if_small
 from dimloom.operators.temporal import sliced_interval_join
 from dimloom.plans.billing import BILLING_AS_OF, billing_periods
+from dimloom.plans.dimensions import CATALOGUE_ROWS
 from dimloom.plans.model import Warehouse
+from dimloom.session import stored
 
 
 def billing_completeness(periods: DataFrame, invoices: DataFrame, as_of: dt.date = BILLING_AS_OF) -> DataFrame:
@@ -59,6 +63,24 @@ def usage_by_plan(records: DataFrame, assignments: DataFrame) -> DataFrame:
         total("revenue", "decimal(18,4)").alias("total_revenue"))
 
 
+def overlapping_calls(records: DataFrame, services: DataFrame) -> DataFrame:
+    """Pairs of calls of one customer that overlap: a cloned SIM or a call charged twice.
+
+    Calls are records of services billed by the minute, so home and roaming
+    calls are compared with each other.  The calls are stored first, as both
+    sides of the comparison read them.
+    """
+    by_minute = services.filter(F.col("unit_of_measure") == "MIN").select("service_id")
+    calls = records.join(broadcast_if_small(by_minute, CATALOGUE_ROWS), "service_id", "left_semi").select(
+        "customer_id", "cdr_id", "service_id", "usage_start", "usage_end")
+    return overlapping_spans(stored(calls, "calls"), "customer_id", "cdr_id", "usage_start", "usage_end", carry=("service_id",))
+
+
+def run_overlapping_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_dir(spark, source_dir)
+    return overlapping_calls(w.clean_cdr, w.feeds.network_service)
+
+
 def run_billing_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_dir(spark, source_dir)
     periods = billing_periods(w.clean_assignment, w.feeds.tariff_plan, w.feeds.subscriber_feed)

@@ -175,7 +175,7 @@ class WarehouseStore:
                     month_col: str | None = None) -> TableEntry:
         """Write ``df`` as a new folder of ``name``; count rows while writing.
 
-        With ``month_col`` (a yyyyMMdd or yyyyMM integer column) the data is
+        With ``month_col`` (a date, or a yyyyMMdd or yyyyMM integer column) the data is
         split into one folder per month, so later runs can replace single
         months and keep the others.  Integers below a million are taken as
         they are, so a table may also be split by another number.
@@ -187,6 +187,8 @@ class WarehouseStore:
             df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
             return TableEntry([path], int(obs.get["n"]), schema_json)
         month = F.col(month_col)
+        if isinstance(df.schema[month_col].dataType, T.DateType):
+            month = F.year(month) * 100 + F.month(month)
         month = F.when(month >= 1_000_000, F.floor(month / 100)).otherwise(month).cast("int")
         obs = Observation(f"rows_{name}_{run_id}")
         # Rebalance on the month: AQE packs small months into few files and
