@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -19,7 +20,10 @@ END_ID = 0
 MAX_TOKENS = 2048
 OPEN_BINS = 1024
 PIECES_PER_TASK = 50_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+# A full stop or comma after a letter or digit, at a word's end, is a token of its own.
+_STOP = re.compile(rb"\.(?<=[0-9A-Za-z]\.)(?= |\Z)")
+_COMMA = re.compile(rb",(?<=[0-9A-Za-z],)(?= |\Z)")
 
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
@@ -62,17 +66,11 @@ class WordTokens:
         """Little-endian 32-bit ids of every UTF-8 text, followed by the end id."""
         for start in range(0, len(texts), 200):
             # Only special tokens, which begin with "<|", tell upper from lower case.
-            words = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ")
-                     for t in texts[start:start + 200]]
+            words = [_COMMA.sub(b" ,", _STOP.sub(b" .", (
+                t if b"<|" in t else t.lower()).replace(b"\n", b" "))).split(b" ") for t in texts[start:start + 200]]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            new = set(chain.from_iterable(words)).difference(self.known)
-            # A full stop or comma after a letter or digit is a token of its own.
-            ended = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-            self._learn(list((new.difference(ended) | {w[:-1] for w in ended} | {b".", b","})
-                             .difference(self.known)))
-            for word in ended:
-                self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+            self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
             for of_text in words:
                 yield b"".join(map(self.known.__getitem__, of_text)) + END_ID.to_bytes(4, "little")
 
