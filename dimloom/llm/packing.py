@@ -20,7 +20,7 @@ END_ID = 0
 MAX_TOKENS = 2048
 OPEN_BINS = 1024
 PIECES_PER_TASK = 50_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 680_000
 # A full stop or comma after a letter or digit, at a word's end, is a token of its own.
 _STOP = re.compile(rb"\.(?<=[0-9A-Za-z]\.)(?= |\Z)")
 _COMMA = re.compile(rb",(?<=[0-9A-Za-z],)(?= |\Z)")
@@ -48,7 +48,7 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words together, with a mark between any two that tells them apart."""
