@@ -100,3 +100,23 @@ def test_the_first_failure_stops_the_other_writes(spark):
     thread.start()
     thread.join(timeout=60)
     assert outcome and "broken table" in outcome[0]
+
+
+def test_a_day_starts_few_jobs(spark, sf_small):
+    """The time of a small day is that of starting its jobs; what the feeds changed is found once for all days."""
+    feeds, store = Feeds(spark, sf_small), WarehouseStore(spark, scratch_path(spark, "few-jobs"))
+    first, last = D(2025, 9, 8), D(2025, 9, 10)
+    prev = warehouse.daily_replay(store, feeds, first, D(2025, 9, 7))
+    changes = warehouse.find_changes(feeds, first, last, store.read_table(prev.tables["dim_customer"]))
+
+    def jobs_so_far() -> int:
+        spark.sparkContext.setJobGroup("count", "count")
+        spark.sparkContext.parallelize([1], 1).count()
+        spark.sparkContext._jsc.clearJobGroup()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup("count"))
+
+    before = jobs_so_far()
+    for day in (first, first + dt.timedelta(days=1), last):
+        prev = warehouse.load_day(store, feeds, day, prev, changes)
+    assert prev.marks[warehouse.APPLIED_DAY] == last.isoformat()
+    assert (jobs_so_far() - before) / 3 < 45
