@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from dimloom.operators.sizing import broadcast_if_small
 from dimloom.plans.dimensions import CATALOGUE_ROWS
 from dimloom.plans.model import Warehouse
+from dimloom.session import stored
 
 # Month starts used as training snapshots, and the day customers are scored at.
 TRAIN_FIRST = dt.date(2025, 4, 1)
@@ -129,11 +130,12 @@ def churn_propensity(w: Warehouse, as_of: dt.date = SCORE_AS_OF) -> tuple[DataFr
     The last training snapshot is held out to measure ranking quality; the
     scoring model is then fitted on all snapshots.
     """
-    usage = monthly_usage(w.clean_cdr, w.feeds.network_service)
-    bills = invoice_windows(w.clean_invoice)
+    # Fitting reads the examples many times, so the feeds are summed and joined only once.
+    usage = stored(monthly_usage(w.clean_cdr, w.feeds.network_service), "monthly-usage")
+    bills = stored(invoice_windows(w.clean_invoice), "invoice-windows")
     cols = ["customer_id", "customer_type", "activation_date", "deactivation_date"]
-    train = feature_rows(training_snapshots(w.clean_customer.select(*cols), TRAIN_FIRST, TRAIN_LAST),
-                         usage, bills)
+    train = stored(feature_rows(training_snapshots(w.clean_customer.select(*cols), TRAIN_FIRST, TRAIN_LAST),
+                                usage, bills), "churn-examples")
     auc = None
     fit_part = train.filter(F.col("snapshot") < F.lit(TRAIN_LAST))
     held = train.filter(F.col("snapshot") == F.lit(TRAIN_LAST))

@@ -218,6 +218,8 @@ def test_churn_scores_every_active_customer(spark):
     assert len(rows) == active == len({r["customer_id"] for r in rows})
     assert all(0.0 <= r["churn_score"] <= 1.0 for r in rows)
     assert auc is not None and auc > 0.5  # held-out month ranks churners above chance
+    # Usage and invoices were summed once and stored, not read again for each pass of the fit.
+    assert not any(name in file for file in scores.inputFiles() for name in ("cdrs.parquet", "invoice_feed"))
 
 
 def test_redelivered_micro_batch_changes_nothing(spark, sf_small):
