@@ -48,10 +48,12 @@ def customer_batch_handler(store: WarehouseStore):
     return handle
 
 
-def stream_customer_changes(store: WarehouseStore, landing_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_customer_changes(store: WarehouseStore, landing_dir: str, checkpoint_dir: str,
+                            files_per_batch: int = 1) -> DataFrame:
     """Drain CRM rows in ``landing_dir`` into the customer dimension; returns it."""
     spark = store.spark
-    run_file_stream(spark, landing_dir, SUBSCRIBER_FEED, checkpoint_dir, customer_batch_handler(store))
+    run_file_stream(spark, landing_dir, SUBSCRIBER_FEED, checkpoint_dir, customer_batch_handler(store),
+                    files_per_batch=files_per_batch)
     latest = store.latest()
     if latest is None or DIM_TABLE not in latest.tables:
         return spark.createDataFrame([], DIM_CUSTOMER)

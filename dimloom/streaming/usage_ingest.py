@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from dimloom.operators.keys import fill_keys, lasting_keys, max_key
 from dimloom.plans import facts
 from dimloom.plans.dimensions import keep_customer_keys
-from dimloom.session import stored
 from dimloom.sources.schemas import CDRS, FACT_USAGE
 from dimloom.sources.store import WarehouseStore
 from dimloom.streaming.common import BATCH_MARK, already_applied, publish_batch, run_file_stream
@@ -52,9 +51,8 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
         prev = store.latest()
         records = batch.select("cdr_id", "customer_id", "service_id", "usage_start", "usage_end",
                                "quantity", F.col("charge").alias("revenue"), "received_at")
-        # Stored, as both its months and its rows are needed.
-        fresh = stored(facts.usage_rows(facts.daily_usage(records), dim_customer, dim_service),
-                       "usage-batch")
+        # Numbered and so stored, as both its months and its rows are needed.
+        fresh = facts.fact_usage_from_daily(facts.daily_usage(records), dim_customer, dim_service)
         months = sorted(str(r["m"]) for r in
                         fresh.select(F.floor(F.col("date_sk") / 100).cast("int").alias("m"))
                         .distinct().collect())
@@ -63,12 +61,11 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
             publish_batch(store, prev, {}, batch_id)
             return
         if entry is None:
-            existing, issued = store.spark.createDataFrame([], FACT_USAGE), 0
+            merged = fresh.select(*FACT_USAGE.fieldNames())
         else:
-            existing = store.read_table(entry, months)
             issued = max_key(store.read_table(entry), "usage_sk")
-        merged = fill_keys(add_to_fact(existing, fresh), "usage_sk", issued).select(
-            *existing.columns)
+            merged = fill_keys(add_to_fact(store.read_table(entry, months), fresh), "usage_sk", issued).select(
+                *FACT_USAGE.fieldNames())
         written = store.write_table(merged, "fact_usage", f"b{batch_id:08d}-{store.new_run_id()}", "date_sk")
         table = written if entry is None else entry.with_months(written, months)
         publish_batch(store, prev, {"fact_usage": table}, batch_id)
@@ -76,7 +73,7 @@ def usage_batch_handler(store: WarehouseStore, dim_customer: DataFrame, dim_serv
 
 
 def stream_usage_ingest(store: WarehouseStore, landing_dir: str, checkpoint_dir: str,
-                        dim_customer: DataFrame, dim_service: DataFrame) -> DataFrame:
+                        dim_customer: DataFrame, dim_service: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Drain the usage records in ``landing_dir`` into the fact; returns the fact.
 
     The dimensions are written on every start, before the stream runs, so
@@ -99,7 +96,7 @@ def stream_usage_ingest(store: WarehouseStore, landing_dir: str, checkpoint_dir:
     dim_service = store.read_table(dims.tables["dim_service"])
     run_file_stream(spark, landing_dir, CDRS, checkpoint_dir,
                     usage_batch_handler(store, dim_customer, dim_service),
-                    prepare=lambda s: s.dropDuplicates(["cdr_id"]))
+                    prepare=lambda s: s.dropDuplicates(["cdr_id"]), files_per_batch=files_per_batch)
     latest = store.latest()
     if latest is None or "fact_usage" not in latest.tables:
         return spark.createDataFrame([], FACT_USAGE)
