@@ -177,6 +177,24 @@ def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
     assert [found[i] for i in (2, 3)] == texts[2:]
 
 
+def test_repeat_removal_reports_short_passages_of_over_fifty_words(spark, tmp_path):
+    rng = random.Random(9)
+
+    def prose(count: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(count))
+
+    over, under, long = prose(51), prose(50), prose(90)
+    texts = [f"{prose(40)}{i} {p} {i}{prose(40)}" for i, p in enumerate(
+        (over, over, under, under, long, long, prose(60)))]
+    spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in substrings.run_repeat_removal(spark, str(tmp_path)).collect()}
+    assert [found[i].n_passages for i in range(8)] == [1, 1, 0, 0, 1, 1, 0, 0]
+    assert [found[i].passage_bytes for i in range(8)] == [
+        *[len(over) + 2] * 2, 0, 0, *[len(long) + 2] * 2, 0, 0]
+    assert [found[i].n_removed for i in range(8)] == [0, 0, 0, 0, *[len(long) + 2] * 2, 0, 0]
+
+
 def test_named_places_agree_between_copies():
     rng = np.random.default_rng(3)
     shared = rng.integers(0, 4, 700, dtype=np.uint8).tobytes()
