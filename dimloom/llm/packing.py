@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import re
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import chain
 
@@ -21,6 +23,8 @@ MAX_TOKENS = 2048
 OPEN_BINS = 1024
 PIECES_PER_TASK = 50_000
 KNOWN_WORDS = 680_000
+# Seconds after which a Python worker gives up an encoder that no task uses.
+IDLE_SECONDS = 3.0
 # A full stop or comma after a letter or digit, at a word's end, is a token of its own.
 _STOP = re.compile(rb"\.(?<=[0-9A-Za-z]\.)(?= |\Z)")
 _COMMA = re.compile(rb",(?<=[0-9A-Za-z],)(?= |\Z)")
@@ -81,6 +85,27 @@ def word_tokens(tokenizer_file: str) -> WordTokens:
     return WordTokens(tokenizer_file)
 
 
+_idle: list[threading.Timer] = []
+
+
+@contextmanager
+def lent_encoder(tokenizer_file: str) -> Iterator[WordTokens]:
+    """The worker's encoder for one task.
+
+    Python workers outlive the job, so the words would take memory from all
+    later steps; they go once no task has asked for them for ``IDLE_SECONDS``.
+    """
+    while _idle:
+        _idle.pop().cancel()
+    try:
+        yield word_tokens(tokenizer_file)
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, word_tokens.cache_clear)
+        timer.daemon = True
+        _idle.append(timer)
+        timer.start()
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
              text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Pieces of at most ``max_tokens`` token ids; only longer documents are cut.
@@ -94,23 +119,23 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     width = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokens(tokenizer_file)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                ids, of_row, piece = [], [], []
-                texts = [t or b"" for t in batch.column(1).to_pylist()]
-                for row, encoded in enumerate(encoder.encode(texts)):
-                    for k in range(-(-len(encoded) // width)):
-                        ids.append(encoded[k * width:(k + 1) * width])
-                        of_row.append(row)
-                        piece.append(k)
-                pieces = pa.array(piece, pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(of_row, pa.int32())), pieces,
-                    pa.array(np.array(piece, "i8") * max_tokens),
-                    pa.array([len(i) // 4 for i in ids], pa.int64()),
-                    pa.array(ids, pa.binary())], ["id", "piece", "start", "length", "ids"])
+        with lent_encoder(tokenizer_file) as encoder:
+            for whole in batches:
+                for at in range(0, whole.num_rows, 1000):
+                    batch = whole.slice(at, 1000)
+                    ids, of_row, piece = [], [], []
+                    texts = [t or b"" for t in batch.column(1).to_pylist()]
+                    for row, encoded in enumerate(encoder.encode(texts)):
+                        for k in range(-(-len(encoded) // width)):
+                            ids.append(encoded[k * width:(k + 1) * width])
+                            of_row.append(row)
+                            piece.append(k)
+                    pieces = pa.array(piece, pa.int32())
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(of_row, pa.int32())), pieces,
+                        pa.array(np.array(piece, "i8") * max_tokens),
+                        pa.array([len(i) // 4 for i in ids], pa.int64()),
+                        pa.array(ids, pa.binary())], ["id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

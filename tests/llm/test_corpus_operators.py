@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +99,29 @@ def test_pieces_hold_the_tokens_of_the_whole_text(docs, tokenizer_file):
         assert np.frombuffer(joined, "<u4").tolist() == ids
 
 
+def test_an_idle_worker_gives_its_words_up(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.2)
+    with packing.lent_encoder(tokenizer_file) as encoder:
+        list(encoder.encode([b"some words"]))
+    with packing.lent_encoder(tokenizer_file) as again:
+        assert again is encoder and again.known
+        time.sleep(0.5)
+        assert packing.word_tokens(tokenizer_file) is encoder
+    left = weakref.ref(encoder)
+    del encoder, again
+    time.sleep(0.5)
+    assert left() is None
+
+
+def test_long_texts_share_their_tables(monkeypatch):
+    monkeypatch.setattr(substrings, "SEGMENT", 1)
+    before = substrings._tables.cache_info().currsize
+    for length in range(1100, 1200):
+        hashes = substrings.Text(b"ab" * length).hashes(np.array([0, 2 * length - 2]), np.array([2, 2 * length]))
+        assert hashes[0] == hashes[1]
+    assert substrings._tables.cache_info().currsize <= before + 1
+
+
 def test_sequences_are_gapless_and_few(spark):
     rng = random.Random(2)
     lengths = [(i, rng.choice([rng.randrange(1, 30), rng.randrange(1, 101)])) for i in range(3000)]
