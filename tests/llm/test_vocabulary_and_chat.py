@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dimloom.llm import chat, collocations, divergence
+from dimloom.llm.common import HashFilter
 
 DOCS = "doc_id long, text string, lang string, source string, n long, term string, value string"
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -120,6 +122,26 @@ def test_a_full_filter_changes_no_count(spark, documents):
     assert set(rows) == expected_phrases(documents, 5, 2000)
 
 
+def test_words_of_a_phrase_are_not_written_by_every_task(spark):
+    """Made-up texts with the same frequent phrases in each of 32 partitions, and one phrase in a single text."""
+    rows = [("a few words that come again and again", "en")] * 3200 + [("only here " * 100, "en")]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(32).select(
+        "lang", F.col("text").cast("binary").alias("text"))
+    known, counts = {}, []
+    for sizes in ((0, 1), (2,), (3, 4, 5)):
+        counts += collocations.frequent_phrases(texts, sizes, known, 99).collect()
+        found_keys = spark.createDataFrame([(r.key,) for r in counts], "key long")
+        known.update(dict.fromkeys(sizes, HashFilter.of(found_keys)))
+    phrases = collocations.name_phrases(texts, spark.createDataFrame(counts, "key long, f long"), known)
+    found = {r.phrase: r.f for r in phrases.collect()}
+    assert found[""] == 3200 * 8 + 200 and found["again and again"] == 3200 and found["only here only"] == 99
+    assert len(found) == phrases.count() == len(counts)
+    full = {size: HashFilter.of(found_keys, 64) for size in known}
+    assert collocations.name_phrases(texts, spark.createDataFrame(counts, "key long, f long"), full).count() == len(counts)
+    drawn = texts.filter(F.rand(1) < F.lit(1 / collocations.NAMED_FROM)).repartition(1)
+    assert collocations._names(drawn, known).count() <= len(counts)
+
+
 def test_summary_keeps_every_frequent_phrase():
     rng = np.random.default_rng(1)
     seen = np.concatenate([rng.integers(1000, 10**6, 40_000), np.repeat(np.arange(20), 50)]).astype(np.uint64)
